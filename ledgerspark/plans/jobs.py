@@ -139,3 +139,139 @@ def uncategorized_spending(spark: SparkSession, root: str) -> DataFrame:
 
 def spending_report(spark: SparkSession, root: str) -> DataFrame:
     return R.report_dataset(read_facts(spark, root), read_categories(spark, root))
+
+
+# Star-schema loading ----------------------------------------------------------
+
+from ledgerspark.functions import merchant_key  # noqa: E402
+from ledgerspark.operators import loading as W  # noqa: E402
+from ledgerspark.plans import ingest as T  # noqa: E402
+from ledgerspark.session import fresh_dir  # noqa: E402
+from ledgerspark.sources.star import Star, StarStore  # noqa: E402
+
+
+def _initial_star(spark: SparkSession, root: str) -> Star:
+    return Star(read_categories(spark, root), read_merchants(spark, root), read_facts(spark, root))
+
+
+def _batch(spark: SparkSession, root: str) -> W.BatchLoad:
+    return T.load_batch(_records(spark, root), _initial_star(spark, root), _rules(spark, root), _replies(spark, root))
+
+
+def upsert_categories(spark: SparkSession, root: str) -> DataFrame:
+    return _batch(spark, root).categories
+
+
+def upsert_merchants(spark: SparkSession, root: str) -> DataFrame:
+    clean = P.clean_bill_records(_records(spark, root))
+    return W.upsert_merchants(read_merchants(spark, root), clean)
+
+
+def resolve_fact_keys(spark: SparkSession, root: str) -> DataFrame:
+    return _batch(spark, root).resolved.select(
+        "source_file", "record_no", "trans_hash", "peer_id", "category_id"
+    )
+
+
+def insert_new_facts(spark: SparkSession, root: str) -> DataFrame:
+    return _batch(spark, root).inserted
+
+
+def assign_merchant_categories(spark: SparkSession, root: str) -> DataFrame:
+    return _batch(spark, root).merchants_assigned
+
+
+def assign_fact_categories(spark: SparkSession, root: str) -> DataFrame:
+    return _batch(spark, root).facts_assigned
+
+
+def bill_load_stats(spark: SparkSession, root: str) -> DataFrame:
+    return _batch(spark, root).stats
+
+
+def ingest_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Load all bill records into a new store seeded from the stored tables;
+    return the fact table read back from the committed version."""
+    out = fresh_dir(spark, "star")
+    store = StarStore(spark, out)
+    T.ingest(
+        _records(spark, root),
+        store,
+        _rules(spark, root),
+        _replies(spark, root),
+        initial=_initial_star(spark, root),
+        rejects_path=f"{out}/_rejects",
+        stats_path=f"{out}/_load_stats",
+    )
+    return store.read().facts
+
+
+# Overrides, reclassification and quality -----------------------------------------
+
+from ledgerspark.operators import overrides as O  # noqa: E402
+from ledgerspark.operators import quality as Q  # noqa: E402
+
+
+def _write_star(spark: SparkSession, label: str, star: Star) -> Star:
+    """Write ``star`` as the first version of a fresh store and read it back."""
+    store = StarStore(spark, fresh_dir(spark, label))
+    store.write(star, changed_months=None, version=1)
+    return store.read()
+
+
+def override_merchant_categories(spark: SparkSession, root: str) -> DataFrame:
+    merchants, facts = O.override_merchant_categories(
+        read_merchants(spark, root), read_facts(spark, root), read_table(spark, root, "merchant_overrides")
+    )
+    written = _write_star(spark, "override-merchants", Star(read_categories(spark, root), merchants, facts))
+    return O.category_rows(written.merchants, written.facts)
+
+
+def override_fact_categories(spark: SparkSession, root: str) -> DataFrame:
+    facts = O.override_fact_categories(
+        read_facts(spark, root), read_categories(spark, root), read_table(spark, root, "fact_overrides")
+    )
+    return facts.select("trans_id", "category_id")
+
+
+def corrected_category_summary(spark: SparkSession, root: str) -> DataFrame:
+    categories = read_categories(spark, root)
+    merchants, facts = O.override_merchant_categories(
+        read_merchants(spark, root), read_facts(spark, root), read_table(spark, root, "merchant_overrides")
+    )
+    written = _write_star(spark, "corrected", Star(categories, merchants, facts))
+    return R.category_summary(written.facts, written.categories)
+
+
+def reclassify_history(spark: SparkSession, root: str) -> DataFrame:
+    categories, merchants, facts = O.reclassify_history(
+        read_merchants(spark, root),
+        read_facts(spark, root),
+        read_categories(spark, root),
+        _rules(spark, root),
+        _replies(spark, root),
+    )
+    written = _write_star(spark, "reclassified", Star(categories, merchants, facts))
+    return O.category_rows(written.merchants, written.facts)
+
+
+def category_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return Q.category_mismatches(read_facts(spark, root), read_merchants(spark, root))
+
+
+def duplicate_orders(spark: SparkSession, root: str) -> DataFrame:
+    return Q.duplicate_orders(P.clean_bill_records(_records(spark, root)), read_facts(spark, root))
+
+
+def merchant_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return Q.merchant_name_variants(read_merchants(spark, root))
+
+
+def distinct_merchant_names(spark: SparkSession, root: str) -> DataFrame:
+    return Q.distinct_merchant_names(read_merchants(spark, root))
+
+
+def star_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    return Q.star_constraint_violations(
+        read_categories(spark, root), read_merchants(spark, root), read_facts(spark, root)
+    )
