@@ -9,6 +9,7 @@ what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import classify as C
 from ledgerspark.operators import cleaning as P
@@ -275,3 +276,77 @@ def star_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return Q.star_constraint_violations(
         read_categories(spark, root), read_merchants(spark, root), read_facts(spark, root)
     )
+
+
+# Rule building -------------------------------------------------------------------
+
+from ledgerspark.operators import rules as K  # noqa: E402
+from ledgerspark.sources import rule_file as RF  # noqa: E402
+
+
+def _rule_replies(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "rule_replies")
+
+
+def _pins(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "keyword_pins")
+
+
+def parse_rule_replies(spark: SparkSession, root: str) -> DataFrame:
+    return K.parse_rule_replies(_rule_replies(spark, root))
+
+
+def normalize_rule_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return K.normalize_candidates(K.parse_rule_replies(_rule_replies(spark, root)))
+
+
+def validate_rule_keywords(spark: SparkSession, root: str) -> DataFrame:
+    return K.validate_keywords(normalize_rule_candidates(spark, root), read_merchants(spark, root))
+
+
+def pin_keywords(spark: SparkSession, root: str) -> DataFrame:
+    return K.pin_keywords(validate_rule_keywords(spark, root), _pins(spark, root))
+
+
+def apply_pattern_overrides(spark: SparkSession, root: str) -> DataFrame:
+    return K.apply_pattern_overrides(pin_keywords(spark, root))
+
+
+def resolve_keyword_owners(spark: SparkSession, root: str) -> DataFrame:
+    return K.resolve_keyword_owners(apply_pattern_overrides(spark, root))
+
+
+def backfill_uncovered_merchants(spark: SparkSession, root: str) -> DataFrame:
+    return K.backfill_uncovered(resolve_keyword_owners(spark, root), read_merchants(spark, root))
+
+
+def dropped_keyword_audit(spark: SparkSession, root: str) -> DataFrame:
+    return K.dropped_keyword_audit(K.parse_rule_replies(_rule_replies(spark, root)), read_merchants(spark, root))
+
+
+def build_keyword_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the rules; write the rule file and the audit only when a review reply parses."""
+    replies = _rule_replies(spark, root)
+    merchants = read_merchants(spark, root)
+    parsed = K.parse_rule_replies(replies)
+    rules = K.build_rules(replies, merchants, _pins(spark, root))
+    if parsed.where((F.col("stage") == "review") & F.col("ok")).limit(1).count() == 0:
+        return rules.limit(0)
+    out = fresh_dir(spark, "rules")
+    RF.write_rule_file(RF.rules_to_json(rules), f"{out}/rules.json")
+    K.dropped_keyword_audit(parsed, merchants).write.mode("overwrite").parquet(f"{out}/dropped_keywords")
+    return rules
+
+
+def export_rules_json(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_dir(spark, "rules")
+    RF.write_rule_file(RF.rules_to_json(_rules(spark, root)), f"{out}/rules.json")
+    return spark.read.option("wholetext", True).text(f"{out}/rules.json").select(
+        F.col("value").alias("rules_json")
+    )
+
+
+def read_rule_file(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_dir(spark, "rules")
+    RF.write_rule_file(RF.rules_to_json(_rules(spark, root)), f"{out}/rules.json")
+    return RF.read_rule_file(spark, f"{out}/rules.json")
