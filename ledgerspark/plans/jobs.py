@@ -341,7 +341,7 @@ def build_keyword_rules(spark: SparkSession, root: str) -> DataFrame:
 def export_rules_json(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "rules")
     RF.write_rule_file(RF.rules_to_json(_rules(spark, root)), f"{out}/rules.json")
-    return spark.read.option("wholetext", True).text(f"{out}/rules.json").select(
+    return spark.read.text(f"{out}/rules.json", wholetext=True).select(
         F.col("value").alias("rules_json")
     )
 
@@ -350,3 +350,51 @@ def read_rule_file(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "rules")
     RF.write_rule_file(RF.rules_to_json(_rules(spark, root)), f"{out}/rules.json")
     return RF.read_rule_file(spark, f"{out}/rules.json")
+
+
+# Bill files ----------------------------------------------------------------------
+
+from ledgerspark.sources import bill_files as B  # noqa: E402
+
+
+def _exports(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "bill_exports")
+
+
+def parse_bill_exports(spark: SparkSession, root: str) -> DataFrame:
+    return B.split_records(_exports(spark, root))
+
+
+def latest_bill_export(spark: SparkSession, root: str) -> DataFrame:
+    return B.latest_export(_exports(spark, root)).select("file_name", "exported_at")
+
+
+def mask_bill_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Mask every export, write one CSV per file, and return the written files parsed again."""
+    files = _exports(spark, root)
+    masked = P.mask_order_ids(B.split_records(files))
+    out = fresh_dir(spark, "masked-bills")
+    B.write_bill_files(masked, B.preamble(files), out)
+    return B.split_records(B.read_written_bill_files(spark, out))
+
+
+def ingest_latest_export(spark: SparkSession, root: str) -> DataFrame:
+    """Load the latest export into a store seeded from the stored tables, then
+    write and return the spending report over the loaded tables."""
+    files = _exports(spark, root)
+    latest = files.join(B.latest_export(files).select("file_name"), "file_name", "left_semi")
+    out = fresh_dir(spark, "launcher")
+    store = StarStore(spark, f"{out}/star")
+    T.ingest(
+        B.split_records(latest),
+        store,
+        _rules(spark, root),
+        _replies(spark, root),
+        initial=_initial_star(spark, root),
+        rejects_path=f"{out}/rejects",
+        stats_path=f"{out}/load_stats",
+    )
+    star = store.read()
+    report = R.report_dataset(star.facts, star.categories)
+    report.coalesce(1).write.mode("overwrite").json(f"{out}/report")
+    return spark.read.schema(report.schema).json(f"{out}/report")

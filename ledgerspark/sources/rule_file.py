@@ -86,5 +86,5 @@ def parse_rule_json(texts: DataFrame, column: str = "value") -> DataFrame:
 
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
     """Rule rows of the rule file at ``path`` (a file or a folder of one part)."""
-    texts = spark.read.option("wholetext", True).text(path)
+    texts = spark.read.text(path, wholetext=True)
     return parse_rule_json(texts)
