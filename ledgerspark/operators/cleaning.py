@@ -73,9 +73,13 @@ def carry_directions(records: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     )
 
 
-def _checked(records: DataFrame) -> DataFrame:
-    """Distinct non-blank records with typed values and the first failing check."""
-    base = drop_blank_records(distinct_records(records))
+def _checked(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Non-blank records with typed values and the first failing check.
+
+    With ``dedupe`` records read twice are kept once; a stream leaves that to
+    its stateful step instead, since an unbounded dedupe would keep every key.
+    """
+    base = drop_blank_records(distinct_records(records) if dedupe else records)
     short = F.lit(False)
     for f in BILL_FIELDS:
         short = short | F.col(f).isNull()
@@ -96,12 +100,12 @@ def _checked(records: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def clean_bill_records(records: DataFrame) -> DataFrame:
+def clean_bill_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed transaction rows of the records that pass every check.
 
     The order id leaves this operator only as ``trans_hash``.
     """
-    checked = _checked(records)
+    checked = _checked(records, dedupe)
     return checked.where(F.col("reason").isNull()).select(
         *RECORD_KEY,
         F.col("_time").alias("trade_time"),
