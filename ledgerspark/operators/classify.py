@@ -130,3 +130,75 @@ def keyword_conflicts(rules: DataFrame) -> DataFrame:
         F.transform("_cats", lambda x: x["main_cat"]).alias("categories"),
         F.col("_cats")[0]["main_cat"].alias("winner"),
     )
+
+
+# Reference SQL (DuckDB) over ``bill_records``, ``keyword_rules`` and
+# ``model_replies`` views, stating what the operators above return.
+
+_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_LABEL_LIST = ", ".join(f"'{x}'" for x in LABELS)
+
+
+def _sanitized_sql(reply: str) -> str:
+    s2 = f"replace(regexp_replace({reply}, '^{_WS}+|{_WS}+$', '', 'g'), '\"', '')"
+    head = f"regexp_replace(regexp_extract({s2}, '^([^\\r\\n，,。:：]*)', 1), '^{_WS}+|{_WS}+$', '', 'g')"
+    text = f"(CASE WHEN regexp_matches({s2}, '[\\r\\n，,。:：]') THEN {head} ELSE {s2} END)"
+    return f"(CASE WHEN {reply} IS NULL THEN NULL WHEN {text} IN ({_LABEL_LIST}) THEN {text} ELSE '{OTHER_LABEL}' END)"
+
+
+_BY_RULES = """
+WITH names AS (SELECT DISTINCT counterparty FROM bill_records WHERE counterparty IS NOT NULL),
+hits AS (
+  SELECT n.counterparty,
+         arg_min({'main_cat': r.main_cat, 'sub_cat': r.sub_cat, 'is_essential': r.is_essential},
+                 [r.cat_rank, r.kw_rank]) AS best
+  FROM names n JOIN keyword_rules r ON contains(n.counterparty, r.keyword)
+  GROUP BY n.counterparty)
+SELECT n.counterparty, h.best.main_cat AS main_cat, h.best.sub_cat AS sub_cat,
+       CAST(h.best.is_essential AS TINYINT) AS is_essential
+FROM names n LEFT JOIN hits h USING (counterparty)
+"""
+
+CLASSIFY_MERCHANTS_BY_RULES_SQL = _BY_RULES
+
+UNMATCHED_MERCHANT_NAMES_SQL = f"""
+SELECT c.counterparty, count(*) AS record_count
+FROM ({_BY_RULES}) c JOIN (SELECT DISTINCT counterparty, source_file, record_no FROM bill_records) b
+  ON b.counterparty = c.counterparty
+WHERE c.main_cat IS NULL GROUP BY c.counterparty
+"""
+
+SANITIZE_MODEL_LABELS_SQL = f"SELECT counterparty, reply, {_sanitized_sql('reply')} AS label FROM model_replies"
+
+CLASSIFY_BY_MODEL_SQL = f"""
+SELECT c.counterparty, m.reply, {_sanitized_sql('m.reply')} AS label
+FROM ({_BY_RULES}) c LEFT JOIN model_replies m ON m.counterparty = c.counterparty
+WHERE c.main_cat IS NULL
+"""
+
+CLASSIFY_MERCHANTS_SQL = f"""
+SELECT c.counterparty,
+       CASE WHEN c.main_cat IS NOT NULL THEN c.main_cat ELSE {_sanitized_sql('m.reply')} END AS main_cat,
+       CASE WHEN c.main_cat IS NOT NULL THEN 'rule'
+            WHEN {_sanitized_sql('m.reply')} IS NOT NULL THEN 'model' END AS source
+FROM ({_BY_RULES}) c LEFT JOIN model_replies m ON m.counterparty = c.counterparty
+"""
+
+RULE_COVERAGE_SQL = f"""
+WITH c AS ({_BY_RULES}),
+cats AS (SELECT DISTINCT main_cat FROM keyword_rules UNION ALL SELECT NULL),
+m AS (SELECT main_cat, count(*) AS merchants FROM c GROUP BY main_cat),
+r AS (SELECT c.main_cat, count(*) AS records
+      FROM (SELECT DISTINCT counterparty, source_file, record_no FROM bill_records WHERE counterparty IS NOT NULL) b
+      JOIN c ON b.counterparty = c.counterparty GROUP BY c.main_cat)
+SELECT cats.main_cat, coalesce(m.merchants, 0) AS merchants, coalesce(r.records, 0) AS records
+FROM cats LEFT JOIN m ON cats.main_cat IS NOT DISTINCT FROM m.main_cat
+          LEFT JOIN r ON cats.main_cat IS NOT DISTINCT FROM r.main_cat
+"""
+
+KEYWORD_CONFLICTS_SQL = """
+WITH per AS (SELECT keyword, main_cat, min(cat_rank) AS rank FROM keyword_rules GROUP BY keyword, main_cat)
+SELECT keyword, list(main_cat ORDER BY rank, main_cat) AS categories,
+       arg_min(main_cat, [rank]) AS winner
+FROM per GROUP BY keyword HAVING count(*) >= 2
+"""

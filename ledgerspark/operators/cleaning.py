@@ -133,3 +133,69 @@ def rejected_bill_records(records: DataFrame) -> DataFrame:
 
 def split_clean_and_rejected(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean_bill_records(records), rejected_bill_records(records)
+
+
+# Reference SQL (DuckDB) over a ``bill_records`` view, stating what the
+# operators above return; the tests compare both.
+
+_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_AMOUNT = (
+    "CASE WHEN regexp_matches(replace(amount_text, ',', ''), "
+    f"'^{_WS}*-?[0-9]+(\\.[0-9]+)?{_WS}*$') THEN TRY_CAST(regexp_replace(replace(amount_text, ',', ''), "
+    f"'^{_WS}+|{_WS}+$', '', 'g') AS DECIMAL(10,2)) END"
+)
+_TIME = (
+    "CASE WHEN regexp_matches(trade_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') "
+    "THEN try_strptime(trade_time, '%Y-%m-%d %H:%M:%S') END"
+)
+_DIRECTION = "CAST(CASE WHEN direction_text = '支出' THEN 1 WHEN direction_text = '收入' THEN 0 END AS TINYINT)"
+_HASH = "substr(sha256(coalesce(order_id, '')), 1, 32)"
+_DISTINCT = "SELECT DISTINCT * FROM bill_records"
+_NON_BLANK = f"SELECT * FROM ({_DISTINCT}) WHERE trade_time IS NOT NULL AND trade_time <> ''"
+_SHORT = " OR ".join(
+    f"{f} IS NULL"
+    for f in [
+        "trade_time", "trade_type", "counterparty", "product", "direction_text", "amount_text",
+        "payment_method", "status", "order_id", "merchant_order_id", "note",
+    ]
+)
+_CHECKED = f"""
+SELECT *, CASE WHEN {_SHORT} THEN 'short'
+               WHEN t IS NULL THEN 'bad_time'
+               WHEN a IS NULL THEN 'bad_amount'
+               WHEN d IS NULL THEN 'bad_direction'
+               WHEN order_id = '' THEN 'empty_order_id' END AS reason
+FROM (SELECT *, {_TIME} AS t, {_AMOUNT} AS a, {_DIRECTION} AS d FROM ({_NON_BLANK}))
+"""
+
+MASK_ORDER_IDS_SQL = f"""
+SELECT source_file, record_no, trade_time, trade_type, counterparty, product, direction_text,
+       amount_text, payment_method, status, {_HASH} AS order_id, merchant_order_id, note
+FROM bill_records
+"""
+
+DROP_BLANK_RECORDS_SQL = "SELECT * FROM bill_records WHERE trade_time IS NOT NULL AND trade_time <> ''"
+
+PARSE_BILL_AMOUNTS_SQL = f"SELECT source_file, record_no, amount_text, {_AMOUNT} AS amount FROM ({_DISTINCT})"
+
+ENCODE_DIRECTIONS_SQL = f"SELECT source_file, record_no, direction_text, {_DIRECTION} AS direction FROM ({_NON_BLANK})"
+
+CARRY_DIRECTIONS_SQL = f"""
+SELECT source_file, record_no, direction_text,
+       CAST(last_value({_DIRECTION} IGNORE NULLS) OVER (
+           PARTITION BY source_file ORDER BY record_no
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS TINYINT) AS direction
+FROM ({_NON_BLANK})
+"""
+
+CLEAN_BILL_RECORDS_SQL = f"""
+SELECT source_file, record_no, t AS trade_time, trade_type, counterparty, a AS amount, d AS direction,
+       payment_method, status, {_HASH} AS trans_hash
+FROM ({_CHECKED}) WHERE reason IS NULL
+"""
+
+REJECTED_BILL_RECORDS_SQL = f"""
+SELECT source_file, record_no, reason,
+       CASE WHEN order_id IS NOT NULL THEN substr(sha256(order_id), 1, 32) END AS order_hash
+FROM ({_CHECKED}) WHERE reason IS NOT NULL
+"""

@@ -103,3 +103,15 @@ def category_rows(merchants: DataFrame, facts: DataFrame) -> DataFrame:
     return merchants.select(
         F.lit("merchant").alias("kind"), F.col("peer_id").alias("id"), "category_id"
     ).unionByName(facts.select(F.lit("fact").alias("kind"), F.col("trans_id").alias("id"), "category_id"))
+
+
+# Reference SQL (DuckDB) over ``fact_transactions``, ``dim_categories`` and
+# ``fact_overrides`` views.
+
+OVERRIDE_FACT_CATEGORIES_SQL = """
+WITH last AS (SELECT trans_id, arg_max(main_cat, fix_no) AS name FROM fact_overrides GROUP BY trans_id),
+ids AS (SELECT main_cat, min(category_id) AS cat FROM dim_categories GROUP BY main_cat)
+SELECT f.trans_id,
+       CASE WHEN l.trans_id IS NOT NULL THEN i.cat ELSE f.category_id END AS category_id
+FROM fact_transactions f LEFT JOIN last l ON f.trans_id = l.trans_id LEFT JOIN ids i ON l.name = i.main_cat
+"""

@@ -151,3 +151,102 @@ def star_constraint_violations(categories: DataFrame, merchants: DataFrame, fact
         .unionByName(_rows("dim_merchants", mer, mer_rules))
         .unionByName(_rows("fact_transactions", fac, fac_rules))
     )
+
+
+# Reference SQL (DuckDB) over the star-schema views.
+
+DISTINCT_MERCHANT_NAMES_SQL = "SELECT DISTINCT original_name AS name FROM dim_merchants"
+
+CATEGORY_MISMATCHES_SQL = """
+SELECT f.trans_id, f.peer_id, f.category_id AS fact_category_id, m.category_id AS merchant_category_id
+FROM fact_transactions f JOIN dim_merchants m ON f.peer_id = m.peer_id
+WHERE f.category_id IS DISTINCT FROM m.category_id
+"""
+
+
+def _violations_sql() -> str:
+    def count_if(cond: str) -> str:
+        return f"count(*) FILTER (WHERE {cond})"
+
+    parts = []
+
+    def add(table: str, rule: str, expr: str, source: str) -> None:
+        parts.append(f"SELECT '{table}' AS table_name, '{rule}' AS rule, CAST(({expr}) AS BIGINT) AS violations FROM {source}")
+
+    def pk(table: str, col: str) -> None:
+        add(
+            table,
+            "pk",
+            f"coalesce(sum(n) FILTER (WHERE k IS NULL OR n > 1), 0)",
+            f"(SELECT {col} AS k, count(*) AS n FROM {table} GROUP BY {col})",
+        )
+
+    pk("dim_categories", "category_id")
+    for c in ["main_cat", "sub_cat", "is_essential"]:
+        add("dim_categories", f"not_null:{c}", count_if(f"{c} IS NULL"), "dim_categories")
+    for c, n in LENGTH_LIMITS["dim_categories"].items():
+        add("dim_categories", f"length:{c}", count_if(f"length({c}) > {n}"), "dim_categories")
+    add("dim_categories", "flag:is_essential", count_if("is_essential IS NOT NULL AND is_essential NOT IN (0, 1)"), "dim_categories")
+    pk("dim_merchants", "peer_id")
+    add("dim_merchants", "not_null:original_name", count_if("original_name IS NULL"), "dim_merchants")
+    add(
+        "dim_merchants",
+        "fk:category_id",
+        count_if("category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM dim_categories WHERE category_id IS NOT NULL)"),
+        "dim_merchants",
+    )
+    for c, n in LENGTH_LIMITS["dim_merchants"].items():
+        add("dim_merchants", f"length:{c}", count_if(f"length({c}) > {n}"), "dim_merchants")
+    pk("fact_transactions", "trans_id")
+    for c in ["trade_time", "amount", "direction", "trans_hash"]:
+        add("fact_transactions", f"not_null:{c}", count_if(f"{c} IS NULL"), "fact_transactions")
+    add(
+        "fact_transactions",
+        "unique:trans_hash",
+        "coalesce(sum(n) FILTER (WHERE n > 1), 0)",
+        "(SELECT trans_hash, count(*) AS n FROM fact_transactions WHERE trans_hash IS NOT NULL GROUP BY trans_hash)",
+    )
+    add(
+        "fact_transactions",
+        "fk:category_id",
+        count_if("category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM dim_categories WHERE category_id IS NOT NULL)"),
+        "fact_transactions",
+    )
+    add(
+        "fact_transactions",
+        "fk:peer_id",
+        count_if("peer_id IS NOT NULL AND peer_id NOT IN (SELECT peer_id FROM dim_merchants WHERE peer_id IS NOT NULL)"),
+        "fact_transactions",
+    )
+    for c, n in LENGTH_LIMITS["fact_transactions"].items():
+        add("fact_transactions", f"length:{c}", count_if(f"length({c}) > {n}"), "fact_transactions")
+    add("fact_transactions", "flag:direction", count_if("direction IS NOT NULL AND direction NOT IN (0, 1)"), "fact_transactions")
+    return "\nUNION ALL\n".join(parts)
+
+
+STAR_CONSTRAINT_VIOLATIONS_SQL = _violations_sql()
+
+
+def _duplicate_orders_sql() -> str:
+    from ledgerspark.operators.cleaning import CLEAN_BILL_RECORDS_SQL
+
+    return f"""
+WITH c AS ({CLEAN_BILL_RECORDS_SQL}),
+g AS (
+  SELECT trans_hash, count(*) AS records,
+         min(amount) <> max(amount) AS amount_changed
+  FROM c GROUP BY trans_hash HAVING count(*) >= 2),
+o AS (
+  SELECT trans_hash, amount, status,
+         row_number() OVER (PARTITION BY trans_hash ORDER BY source_file, record_no) AS up,
+         row_number() OVER (PARTITION BY trans_hash ORDER BY source_file DESC, record_no DESC) AS down
+  FROM c)
+SELECT g.trans_hash, g.records, f.amount AS first_amount, l.amount AS last_amount,
+       f.status AS first_status, l.status AS last_status, g.amount_changed,
+       g.trans_hash IN (SELECT trans_hash FROM fact_transactions WHERE trans_hash IS NOT NULL) AS stored
+FROM g JOIN o f ON f.trans_hash = g.trans_hash AND f.up = 1
+       JOIN o l ON l.trans_hash = g.trans_hash AND l.down = 1
+"""
+
+
+DUPLICATE_ORDERS_SQL = _duplicate_orders_sql()

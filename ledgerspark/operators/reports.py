@@ -231,3 +231,81 @@ def report_dataset(facts: DataFrame, categories: DataFrame) -> DataFrame:
         fmt("_sum.total_expense").alias("total_expense"),
         fmt("_sum.balance").alias("balance"),
     )
+
+
+# Reference SQL (DuckDB) over ``fact_transactions``, ``dim_categories`` and
+# ``dim_merchants`` views, stating what the reports above return.
+
+
+def _breakdown_sql(direction: int) -> str:
+    return f"""
+WITH t AS (
+  SELECT c.main_cat, CAST(sum(f.amount) AS DECIMAL(20,2)) AS total
+  FROM fact_transactions f JOIN dim_categories c ON f.category_id = c.category_id
+  WHERE f.direction = {direction} GROUP BY c.main_cat)
+SELECT main_cat, total,
+       CASE WHEN sum(total) OVER () <> 0 THEN CAST(total AS DOUBLE) / CAST(sum(total) OVER () AS DOUBLE) END AS share
+FROM t ORDER BY total DESC, main_cat
+"""
+
+
+EXPENSE_BY_CATEGORY_SQL = _breakdown_sql(EXPENSE)
+INCOME_BY_CATEGORY_SQL = _breakdown_sql(INCOME)
+
+CATEGORY_SUMMARY_SQL = """
+SELECT c.main_cat, CAST(sum(f.amount) AS DECIMAL(20,2)) AS total_amount, count(*) AS transaction_count
+FROM fact_transactions f JOIN dim_categories c ON f.category_id = c.category_id
+WHERE f.direction = 1 GROUP BY c.main_cat
+"""
+
+MONTHLY_CATEGORY_SUMMARY_SQL = """
+SELECT c.main_cat, CAST(sum(f.amount) AS DECIMAL(20,2)) AS total_amount, count(*) AS transaction_count
+FROM fact_transactions f JOIN dim_categories c ON f.category_id = c.category_id
+WHERE f.direction = 1 AND strftime(f.trade_time, '%Y-%m') = '2026-03' GROUP BY c.main_cat
+"""
+
+MONTHLY_EXPENSE_BY_CATEGORY_SQL = """
+SELECT strftime(f.trade_time, '%Y-%m') AS trade_month, c.main_cat,
+       CAST(sum(f.amount) AS DECIMAL(20,2)) AS total_amount, count(*) AS transaction_count
+FROM fact_transactions f JOIN dim_categories c ON f.category_id = c.category_id
+WHERE f.direction = 1 GROUP BY 1, 2
+"""
+
+DAILY_EXPENSE_SQL = """
+SELECT CAST(trade_time AS DATE) AS trade_date, CAST(sum(amount) AS DECIMAL(20,2)) AS total
+FROM fact_transactions WHERE direction = 1 GROUP BY 1 ORDER BY 1
+"""
+
+LATE_NIGHT_EXPENSE_SQL = """
+SELECT CAST(hour(trade_time) AS INTEGER) AS trade_hour, CAST(sum(amount) AS DECIMAL(20,2)) AS total
+FROM fact_transactions WHERE direction = 1 AND (hour(trade_time) >= 22 OR hour(trade_time) < 4)
+GROUP BY 1 ORDER BY 1
+"""
+
+PERIOD_SUMMARY_SQL = """
+SELECT min(CASE WHEN direction = 1 THEN CAST(trade_time AS DATE) END) AS start_date,
+       max(CASE WHEN direction = 1 THEN CAST(trade_time AS DATE) END) AS end_date,
+       CAST(coalesce(sum(CASE WHEN direction = 0 THEN amount END), 0) AS DECIMAL(20,2)) AS total_income,
+       CAST(coalesce(sum(CASE WHEN direction = 1 THEN amount END), 0) AS DECIMAL(20,2)) AS total_expense,
+       CAST(coalesce(sum(CASE WHEN direction = 0 THEN amount END), 0)
+            - coalesce(sum(CASE WHEN direction = 1 THEN amount END), 0) AS DECIMAL(21,2)) AS balance
+FROM fact_transactions
+"""
+
+MONTHLY_BALANCE_SQL = """
+SELECT strftime(trade_time, '%Y-%m') AS trade_month,
+       CAST(coalesce(sum(CASE WHEN direction = 0 THEN amount END), 0) AS DECIMAL(20,2)) AS total_income,
+       CAST(coalesce(sum(CASE WHEN direction = 1 THEN amount END), 0) AS DECIMAL(20,2)) AS total_expense,
+       CAST(coalesce(sum(CASE WHEN direction = 0 THEN amount END), 0)
+            - coalesce(sum(CASE WHEN direction = 1 THEN amount END), 0) AS DECIMAL(21,2)) AS balance
+FROM fact_transactions GROUP BY 1
+"""
+
+UNCATEGORIZED_SPENDING_SQL = """
+SELECT f.peer_id, (SELECT min(m.original_name) FROM dim_merchants m WHERE m.peer_id = f.peer_id) AS original_name,
+       count(*) AS facts, CAST(sum(f.amount) AS DECIMAL(20,2)) AS total
+FROM fact_transactions f
+WHERE f.direction = 1
+  AND (f.category_id IS NULL OR f.category_id NOT IN (SELECT category_id FROM dim_categories WHERE category_id IS NOT NULL))
+GROUP BY f.peer_id
+"""
