@@ -31,8 +31,14 @@ def mask_order_ids(records: DataFrame, column: str = "order_id") -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (source_file, record_no); rows with equal keys are copies."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per (source_file, record_no).
+
+    Rows with equal keys are whole copies, so a plain ``distinct()`` keeps one
+    row per key; it plans as a hash aggregation keyed by all columns (with a
+    map-side combine), where a key-only dedupe would need a sort-based
+    aggregation to carry the other string columns.
+    """
+    return records.distinct()
 
 
 def is_blank(records_trade_time: Column) -> Column:

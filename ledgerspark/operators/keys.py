@@ -1,11 +1,11 @@
 """Surrogate keys: consecutive ids in a given order after the current maximum.
 
 Up to ``SMALL_ROWS`` new rows are numbered with one ordered window.  Larger
-sets are range-partitioned on the order columns and sorted within
-partitions; the sorted frame is checkpointed so its partitions are fixed,
-each partition's row count is taken (one row per partition, the only thing
-brought to the Spark driver), and every row's id is its partition's offset
-plus its position inside the partition.  No single task sees all rows.
+sets are range-partitioned on the order columns, each row tagged with its
+range and the tagged frame written once to the shared folder (so ranges are
+fixed); each range's rows are numbered by a window over that range only, and
+the offset of a range is the row count of all earlier ranges, taken from a
+table with one row per range.  No single task sees all rows.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.sizing import is_small
-from ledgerspark.session import shared_dir
+from ledgerspark.session import materialize
 
 SMALL_ROWS = 1_000_000
-_LOW_BITS = 33  # monotonically_increasing_id keeps the in-partition index here
 
 
 def current_max(df: DataFrame, column: str) -> int:
@@ -32,6 +31,7 @@ def number_rows(
     id_col: str,
     start: int,
     small_rows: int = SMALL_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """``df`` with ``id_col`` = start + 1, start + 2, ... following ``order``.
 
@@ -41,21 +41,17 @@ def number_rows(
     if is_small(df, small_rows):
         w = Window.orderBy(*order_cols)
         return df.withColumn(id_col, (F.row_number().over(w) + F.lit(start)).cast("bigint"))
-    shared_dir(df.sparkSession)
-    n_parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    sorted_df = (
-        df.repartitionByRange(n_parts * 4, *order_cols).sortWithinPartitions(*order_cols).checkpoint()
+    n = ranges or max(df.sparkSession.sparkContext.defaultParallelism * 4, 2)
+    tagged = materialize(
+        df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id()), "numbering"
     )
-    tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOW_BITS)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # One row per partition: safe to broadcast.
+    counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: bounded by ``n``, safe to broadcast.
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(*order_cols)
     return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(id_col, (F.col("_offset") + F.col("_pos") + F.lit(start + 1)).cast("bigint"))
-        .drop("_mid", "_part", "_pos", "_offset")
+        tagged.join(F.broadcast(offsets), "_range")
+        .withColumn(id_col, (F.col("_offset") + F.row_number().over(within) + F.lit(start)).cast("bigint"))
+        .drop("_range", "_offset")
     )

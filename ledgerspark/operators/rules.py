@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from ledgerspark.functions import ustrip
 from ledgerspark.operators.matching import first_match
 from ledgerspark.operators.keys import current_max, number_rows
+from ledgerspark.session import materialize
 from ledgerspark.schemas import (
     DEFAULT_IS_ESSENTIAL,
     DEFAULT_SUB_CAT,
@@ -216,6 +217,9 @@ def resolve_keyword_owners(rules: DataFrame, priority: list[str] = OWNERSHIP_PRI
 def backfill_uncovered(rules: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add to 其他, as written, every valid merchant name no keyword covers
     (coverage judged before adding), unless 其他 already has it."""
+    # The rule set feeds several eager steps (size check, maximum rank,
+    # numbering); materialize it once.
+    rules = materialize(rules.select("main_cat", "kw_rank", "keyword"), "rules")
     names = merchants.select(F.col("original_name").alias("name")).distinct()
     cover = first_match(names, "name", rules, "keyword", ["kw_rank"], ["main_cat"])
     uncovered = cover.where(F.col("main_cat").isNull()).select("name")
@@ -252,7 +256,7 @@ def build_rules(
     """The whole rebuild: review replies → candidates → validated → pinned →
     pattern moves → single owner → backfill, as rule rows."""
     parsed = parse_rule_replies(replies)
-    candidates = normalize_candidates(parsed)
+    candidates = materialize(normalize_candidates(parsed), "candidates")
     validated = validate_keywords(candidates, merchants)
     pinned = pin_keywords(validated, pins)
     moved = apply_pattern_overrides(pinned, patterns)

@@ -22,3 +22,4 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when its row count is within the bound, else ``df``."""
     return F.broadcast(df) if is_small(df, max_rows) else df
+

@@ -51,3 +51,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder, for one run's outputs."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as Parquet to a fresh folder of the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the frame once
+    and stores it columnar and compressed; later stages, and retried tasks,
+    read the files instead of recomputing (or re-asking a model).
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
