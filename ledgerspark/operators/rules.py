@@ -254,7 +254,8 @@ def build_rules(
     patterns: DataFrame | None = None,
 ) -> DataFrame:
     """The whole rebuild: review replies → candidates → validated → pinned →
-    pattern moves → single owner → backfill, as rule rows."""
+    pattern moves → single owner → backfill, as rule rows; empty when no
+    review reply parses."""
     parsed = parse_rule_replies(replies)
     candidates = materialize(normalize_candidates(parsed), "candidates")
     validated = validate_keywords(candidates, merchants)
@@ -262,4 +263,9 @@ def build_rules(
     moved = apply_pattern_overrides(pinned, patterns)
     owned = resolve_keyword_owners(moved)
     filled = backfill_uncovered(owned, merchants)
-    return finish_rules(filled)
+    # No parsable review reply means no new rule set (the old one stays in
+    # force): keep the rows only if such a reply exists.
+    any_ok = (
+        parsed.where((F.col("stage") == "review") & F.col("ok")).select(F.lit(1).alias("_g")).limit(1)
+    )
+    return finish_rules(filled).withColumn("_g", F.lit(1)).join(any_ok, "_g", "left_semi").drop("_g")

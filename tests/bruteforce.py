@@ -156,3 +156,106 @@ def load(records, rules, replies, merchants, categories, facts):
     for f in out_facts:
         f["category_id"] = last_by_hash.get(f["trans_hash"], f["category_id"])
     return cats, mers, out_facts, resolved
+
+
+# Rule building ----------------------------------------------------------------
+
+OWNERSHIP = ["转账", "还款", "理财", "住宿", "购物", "交通", "餐饮", "娱乐", "教育", "其他"]
+PATTERNS = [
+    ("其他", ["造型", "发艺", "理发", "美发", "美发店"]),
+    ("转账", ["发给", "红包", "转账", "妈妈", "爸爸", "家人", "朋友", "同学"]),
+    ("还款", ["银行", "信用卡", "还款"]),
+    ("理财", ["理财", "基金", "零钱通", "理财通"]),
+    ("购物", ["超市", "便利店", "生鲜"]),
+    ("住宿", ["宾馆", "酒店", "民宿", "旅馆"]),
+    ("娱乐", ["游戏", "软件", "订阅", "会员"]),
+]
+
+
+def unfence(reply: str) -> str:
+    s = ustrip(reply)
+    if s.startswith("```"):
+        s = s.split("\n", 1)[1] if "\n" in s else ""
+        if "```" in s:
+            s = s[: s.rindex("```")]
+    return s
+
+
+def parse_object(body: str):
+    import json
+
+    try:
+        value = json.loads(body, object_pairs_hook=list)
+    except ValueError:
+        return None
+    return value if isinstance(value, list) else None
+
+
+def candidates(replies: list[dict]) -> list[tuple[str, str]]:
+    """(main_cat, keyword) occurrences in order, repeats kept."""
+    out = []
+    for r in sorted(replies, key=lambda r: r["reply_id"]):
+        if r["stage"] != "review":
+            continue
+        pairs = parse_object(unfence(r["reply"]))
+        if pairs is None:
+            continue
+        for key, value in pairs:
+            if key not in LABELS or not isinstance(value, list):
+                continue
+            kws = dict(value).get("keywords")
+            if not isinstance(kws, list):
+                continue
+            for k in kws:
+                if isinstance(k, str):
+                    out.append((key, ustrip(k)))
+    return out
+
+
+def valid(keyword: str, names: set[str]) -> bool:
+    k = ustrip(keyword)
+    if not k or k in ("/", "-", "_", ".", "...") or len(k) <= 1:
+        return False
+    if len(k) < 3 and re.fullmatch(r"[A-Za-z0-9_*-]+", k):
+        return False
+    return k in names
+
+
+def build(replies, merchants, pins):
+    names = {m["original_name"] for m in merchants}
+    rules: dict[str, list[str]] = {label: [] for label in LABELS}
+    for cat, kw in candidates(replies):
+        if kw not in rules[cat]:
+            rules[cat].append(kw)
+    rules = {c: [k for k in kws if valid(k, names)] for c, kws in rules.items()}
+    for pin in sorted(pins, key=lambda p: p["pin_rank"]):
+        if pin["target_cat"] not in LABELS:
+            continue
+        for c in rules:
+            rules[c] = [k for k in rules[c] if k != pin["keyword"]]
+        rules[pin["target_cat"]].append(pin["keyword"])
+    moved: dict[str, list[str]] = {c: [] for c in LABELS}
+    for c in LABELS:
+        for k in rules[c]:
+            target = next((t for t, pats in PATTERNS if any(p in k for p in pats)), c)
+            if k not in moved[target]:
+                moved[target].append(k)
+    owner = {}
+    for c in OWNERSHIP:
+        for k in moved[c]:
+            owner.setdefault(k, c)
+    final = {(owner[k], k) for k in owner}
+    covered_by = [k for _, k in final]
+    for n in sorted(names):
+        if not any(k in n for k in covered_by) and valid(n, names) and ("其他", n) not in final:
+            final.add(("其他", n))
+    return final
+
+
+def dropped(replies, merchants):
+    names = {m["original_name"] for m in merchants}
+    out = []
+    for cat, kw in candidates(replies):
+        if not valid(kw, names):
+            out.append((cat, kw))
+    return out
