@@ -54,6 +54,11 @@ def first_match(
     )
 
 
+def _piece_of(name_col: str, n: int):
+    """Element function: the ``n``-character substring starting at a position."""
+    return lambda start: F.substring(F.col(name_col), start, F.lit(n))
+
+
 def _substring_hits(names: DataFrame, name_col: str, rules: DataFrame, keyword_col: str) -> DataFrame:
     """Equi-join form of containment for rule tables too large to broadcast."""
     lengths = [
@@ -67,7 +72,7 @@ def _substring_hits(names: DataFrame, name_col: str, rules: DataFrame, keyword_c
         starts = F.when(name_len >= n, F.sequence(F.lit(1), name_len - n + 1)).otherwise(
             F.array().cast("array<int>")
         )
-        pieces.append(F.transform(starts, lambda i, n=n: F.substring(F.col(name_col), i, n)))
+        pieces.append(F.transform(starts, _piece_of(name_col, n)))
     hits = None
     if pieces:
         subs = names.select(

@@ -147,7 +147,7 @@ def spending_report(spark: SparkSession, root: str) -> DataFrame:
 from ledgerspark.functions import merchant_key  # noqa: E402
 from ledgerspark.operators import loading as W  # noqa: E402
 from ledgerspark.plans import ingest as T  # noqa: E402
-from ledgerspark.session import fresh_dir  # noqa: E402
+from ledgerspark.session import fresh_dir, materialize  # noqa: E402
 from ledgerspark.sources.star import Star, StarStore  # noqa: E402
 
 
@@ -370,12 +370,13 @@ def latest_bill_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mask_bill_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Mask every export, write one CSV per file, and return the written files parsed again."""
+    """Mask every export and write one CSV per file (preamble unchanged);
+    return the masked records, staged once so file and result agree."""
     files = _exports(spark, root)
-    masked = P.mask_order_ids(B.split_records(files))
+    masked = materialize(P.mask_order_ids(B.split_records(files, field_count=True)), "masked-records")
     out = fresh_dir(spark, "masked-bills")
     B.write_bill_files(masked, B.preamble(files), out)
-    return B.split_records(B.read_written_bill_files(spark, out))
+    return masked.drop("field_count")
 
 
 def ingest_latest_export(spark: SparkSession, root: str) -> DataFrame:
