@@ -40,14 +40,18 @@ def first_match(
     """
     distinct_names = names.select(name_col).where(F.col(name_col).isNotNull()).distinct()
     slim = rules.select(keyword_col, *order_cols, *payload_cols).where(F.col(keyword_col).isNotNull())
+    order = F.struct(*[F.col(c) for c in order_cols])
+    payload = F.struct(*[F.col(c) for c in payload_cols])
     if is_small(slim, broadcast_max):
+        # One pass: every name meets every keyword in its own task; names
+        # without a hit keep one row with NULL rule columns, which
+        # ``min_by`` skips, so their payload is NULL.
         hits = distinct_names.join(
-            F.broadcast(slim), contains_literal(F.col(name_col), F.col(keyword_col)), "inner"
+            F.broadcast(slim), contains_literal(F.col(name_col), F.col(keyword_col)), "left"
         )
-    else:
-        hits = _substring_hits(distinct_names, name_col, slim, keyword_col)
-    order = F.struct(*[F.col(c) for c in order_cols])
-    payload = F.struct(*[F.col(c) for c in payload_cols])
+        best = hits.groupBy(name_col).agg(F.min_by(payload, order).alias("_best"))
+        return best.select(name_col, *[F.col("_best")[c].alias(c) for c in payload_cols])
+    hits = _substring_hits(distinct_names, name_col, slim, keyword_col)
     best = hits.groupBy(name_col).agg(F.min_by(payload, order).alias("_best"))
     return distinct_names.join(best, name_col, "left").select(
         name_col, *[F.col("_best")[c].alias(c) for c in payload_cols]
