@@ -259,3 +259,58 @@ def dropped(replies, merchants):
         if not valid(kw, names):
             out.append((cat, kw))
     return out
+
+
+# History, overrides, variants -------------------------------------------------
+
+
+def reclassify(merchants, facts, categories, rules, replies):
+    reply_of = {r["counterparty"]: r["reply"] for r in replies}
+    cats = [dict(c) for c in categories]
+    next_cat = max([c["category_id"] for c in cats] or [0])
+    labels = {}
+    for m in sorted(merchants, key=lambda m: m["peer_id"]):
+        hit = rule_label(m["original_name"], rules)
+        lab = hit if hit is not None else sanitize(reply_of.get(m["original_name"]))
+        labels[m["peer_id"]] = lab
+        if lab is not None and not any(c["main_cat"] == lab for c in cats):
+            next_cat += 1
+            cats.append(dict(category_id=next_cat, main_cat=lab))
+    out_m = {}
+    for m in merchants:
+        lab = labels[m["peer_id"]]
+        out_m[m["peer_id"]] = (
+            min(c["category_id"] for c in cats if c["main_cat"] == lab) if lab is not None else m["category_id"]
+        )
+    out_f = {f["trans_id"]: out_m.get(f["peer_id"], f["category_id"]) if f["peer_id"] in out_m else f["category_id"] for f in facts}
+    return cats, out_m, out_f
+
+
+def override_merchants(merchants, facts, overrides):
+    fixes = sorted(overrides, key=lambda o: o["fix_no"])
+    out_m, out_f = {}, {}
+    for m in merchants:
+        value = m["category_id"]
+        for o in fixes:
+            if merchant_key(o["original_name"]) == merchant_key(m["original_name"]):
+                value = o["category_id"]
+        out_m[m["peer_id"]] = value
+    for f in facts:
+        value = f["category_id"]
+        for o in fixes:
+            if o["peer_id"] == f["peer_id"]:
+                value = o["category_id"]
+        out_f[f["trans_id"]] = value
+    return out_m, out_f
+
+
+def variants(merchants):
+    groups = {}
+    for m in merchants:
+        groups.setdefault(merchant_key(m["original_name"]), []).append(m)
+    out = set()
+    for rows in groups.values():
+        if len({m["original_name"] for m in rows}) >= 2:
+            rows = sorted(rows, key=lambda m: m["peer_id"])
+            out.add((rows[0]["original_name"], tuple(m["peer_id"] for m in rows), tuple(m["original_name"] for m in rows)))
+    return out
