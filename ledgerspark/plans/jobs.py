@@ -373,10 +373,9 @@ def mask_bill_exports(spark: SparkSession, root: str) -> DataFrame:
     """Mask every export and write one CSV per file (preamble unchanged);
     return the masked records, staged once so file and result agree."""
     files = _exports(spark, root)
-    masked = materialize(P.mask_order_ids(B.split_records(files, field_count=True)), "masked-records")
     out = fresh_dir(spark, "masked-bills")
-    B.write_bill_files(masked, B.preamble(files), out)
-    return masked.drop("field_count")
+    B.write_lines(B.masked_file_lines(files), out, colocated=True)
+    return P.mask_order_ids(B.split_records(files))
 
 
 def ingest_latest_export(spark: SparkSession, root: str) -> DataFrame:

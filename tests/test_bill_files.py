@@ -17,6 +17,7 @@ BODY = PREAMBLE + (
     '2026-04-11 12:00:00,商户消费,"甲,乙商店","多行\r\n商品 ""加急""",支出,"1,234.50",零钱,支付成功,0000000000000000000000000001,/,/\r\n'
     "\r\n"
     "2026-04-11 13:00:00,转账,丙,/,收入\n"
+    '2026-04-11 13:30:00,商户消费,戊"号,/,支出,2.00,零钱,支付成功,0000000000000000000000000003,/,/\n'
     "2026-04-11 14:00:00,商户消费,丁,,支出,3.00,零钱,支付成功,0000000000000000000000000002,/,,extra\n"
 )
 
@@ -82,3 +83,37 @@ def test_latest_export_by_name(spark):
         "file_name string, exported_at timestamp",
     )
     assert [r.file_name for r in B.latest_export(files).collect()] == ["a/微信支付账单(20260101)_0.csv"]
+
+
+def test_masked_file_lines_round_trip(spark):
+    files = spark.createDataFrame([("x/a.csv", BODY), ("y/b.csv", BODY.replace("\r\n", "\n"))], "file_name string, body string")
+    out = fresh_dir(spark, "lines")
+    B.write_lines(B.masked_file_lines(files), out, colocated=True)
+    written = B.read_written_bill_files(spark, out)
+    assert written.count() == 2
+    again = {(r.source_file, r.record_no): r.asDict() for r in B.split_records(written).collect()}
+    for r in P.mask_order_ids(B.split_records(files, field_count=True)).collect():
+        want = r.asDict()
+        if want.pop("field_count") < 9:
+            want["order_id"] = None
+        assert again[(r.source_file, r.record_no)] == want
+    for row in written.collect():
+        src = BODY if row.file_name == "x/a.csv" else BODY.replace("\r\n", "\n")
+        assert row.body.startswith(src[: src.index("交易时间")])
+
+
+def test_masked_lines_keep_other_bytes(spark):
+    # Made-up records: a quoted order id, an unpaired quote, a short record.
+    body = PREAMBLE + (
+        'a,b,c,d,e,f,g,h,"0000000000000000000000000009",j,k\n'
+        'a,b"x,c,d,e,f,g,h,0000000000000000000000000008,j,k\n'
+        "a,b,c,d,e,f,g,h\n"
+    )
+    files = spark.createDataFrame([("q.csv", body)], "file_name string, body string")
+    lines = {r.record_no: r.line for r in B.masked_file_lines(files).collect()}
+    import hashlib
+
+    h9 = hashlib.sha256(b"0000000000000000000000000009").hexdigest()[:32]
+    assert lines[19] == f"a,b,c,d,e,f,g,h,{h9},j,k"
+    assert "0000000000000000000000000008" not in lines[20]
+    assert lines[21] == "a,b,c,d,e,f,g,h"
