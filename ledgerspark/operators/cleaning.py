@@ -79,13 +79,16 @@ def carry_directions(records: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     )
 
 
-def _checked(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Non-blank records with typed values and the first failing check.
+def checked_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Every distinct record with its typed values and ``reason``: 'blank' for
+    blank records, the first failing check for rejected ones, NULL when valid.
+    Staging this once lets the clean rows, the quarantine and the per-file
+    counts share one pass over the batch.
 
     With ``dedupe`` records read twice are kept once; a stream leaves that to
     its stateful step instead, since an unbounded dedupe would keep every key.
     """
-    base = drop_blank_records(distinct_records(records) if dedupe else records)
+    base = distinct_records(records) if dedupe else records
     short = F.lit(False)
     for f in BILL_FIELDS:
         short = short | F.col(f).isNull()
@@ -94,24 +97,31 @@ def _checked(records: DataFrame, dedupe: bool = True) -> DataFrame:
         trade_time_from_text("trade_time").alias("_time"),
         amount_from_text("amount_text").alias("_amount"),
         direction_from_text("direction_text").alias("_direction"),
-        short.alias("_short"),
     )
     reason = (
-        F.when(F.col("_short"), F.lit("short"))
+        F.when(is_blank(F.col("trade_time")), F.lit("blank"))
+        .when(short, F.lit("short"))
         .when(F.col("_time").isNull(), F.lit("bad_time"))
         .when(F.col("_amount").isNull(), F.lit("bad_amount"))
         .when(F.col("_direction").isNull(), F.lit("bad_direction"))
         .when(F.col("order_id") == F.lit(""), F.lit("empty_order_id"))
     )
-    return typed.withColumn("reason", reason)
-
+    return typed.select(
+        *RECORD_KEY,
+        "trade_type",
+        "counterparty",
+        "payment_method",
+        "status",
+        "_time",
+        "_amount",
+        "_direction",
+        reason.alias("reason"),
+        order_hash("order_id").alias("_hash"),
+        F.when(F.col("order_id").isNotNull(), order_hash("order_id", null_as_empty=False)).alias("_masked"),
+    )
 
-def clean_bill_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Typed transaction rows of the records that pass every check.
 
-    The order id leaves this operator only as ``trans_hash``.
-    """
-    checked = _checked(records, dedupe)
+def clean_from_checked(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select(
         *RECORD_KEY,
         F.col("_time").alias("trade_time"),
@@ -121,20 +131,27 @@ def clean_bill_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("_direction").alias("direction"),
         "payment_method",
         "status",
-        order_hash("order_id").alias("trans_hash"),
+        F.col("_hash").alias("trans_hash"),
     )
 
 
+def rejected_from_checked(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull() & (F.col("reason") != "blank")).select(
+        *RECORD_KEY, "reason", F.col("_masked").alias("order_hash")
+    )
+
+
+def clean_bill_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Typed transaction rows of the records that pass every check.
+
+    The order id leaves this operator only as ``trans_hash``.
+    """
+    return clean_from_checked(checked_records(records, dedupe))
+
+
 def rejected_bill_records(records: DataFrame) -> DataFrame:
     """Non-blank records that fail cleaning, with the reason and the masked order id."""
-    checked = _checked(records)
-    return checked.where(F.col("reason").isNotNull()).select(
-        *RECORD_KEY,
-        "reason",
-        F.when(F.col("order_id").isNotNull(), order_hash("order_id", null_as_empty=False)).alias(
-            "order_hash"
-        ),
-    )
+    return rejected_from_checked(checked_records(records))
 
 
 def split_clean_and_rejected(records: DataFrame) -> tuple[DataFrame, DataFrame]:
