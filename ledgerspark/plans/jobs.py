@@ -55,7 +55,13 @@ def carry_directions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_bill_records(spark: SparkSession, root: str) -> DataFrame:
-    return P.clean_bill_records(_records(spark, root))
+    """Valid records as typed rows; the rejected ones are written, masked, to a
+    quarantine folder from the same staged check."""
+    from ledgerspark.session import fresh_dir, materialize
+
+    checked = materialize(P.checked_records(_records(spark, root)), "checked")
+    P.rejected_from_checked(checked).write.mode("overwrite").parquet(fresh_dir(spark, "quarantine"))
+    return P.clean_from_checked(checked)
 
 
 def rejected_bill_records(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +145,13 @@ def uncategorized_spending(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spending_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.report_dataset(read_facts(spark, root), read_categories(spark, root))
+    """The report row, written as JSON and read back."""
+    from ledgerspark.session import fresh_dir
+
+    report = R.report_dataset(read_facts(spark, root), read_categories(spark, root))
+    out = fresh_dir(spark, "report")
+    report.coalesce(1).write.mode("overwrite").json(out)
+    return spark.read.schema(report.schema).json(out)
 
 
 # Star-schema loading ----------------------------------------------------------
@@ -175,7 +187,15 @@ def resolve_fact_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_new_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _batch(spark, root).inserted
+    """Stored facts plus the batch's new ones, written to a store seeded from the
+    stored tables (only the months holding new facts are rewritten) and read back."""
+    initial = _initial_star(spark, root)
+    batch = T.load_batch(_records(spark, root), initial, _rules(spark, root), _replies(spark, root))
+    store = StarStore(spark, fresh_dir(spark, "inserted"))
+    base = store.write(initial, changed_months=None, version=0)
+    months = [r[0] for r in batch.fresh.select(F.date_format("trade_time", "yyyy-MM")).distinct().collect()]
+    store.write(Star(batch.categories, batch.merchants, batch.inserted), changed_months=months, base=base)
+    return store.read().facts
 
 
 def assign_merchant_categories(spark: SparkSession, root: str) -> DataFrame:
