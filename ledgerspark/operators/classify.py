@@ -132,7 +132,7 @@ def keyword_conflicts(rules: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over ``bill_records``, ``keyword_rules`` and
+# Equivalent SQL (DuckDB) over ``bill_records``, ``keyword_rules`` and
 # ``model_replies`` views, stating what the operators above return.
 
 _WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

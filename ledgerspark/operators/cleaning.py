@@ -158,7 +158,7 @@ def split_clean_and_rejected(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean_bill_records(records), rejected_bill_records(records)
 
 
-# Reference SQL (DuckDB) over a ``bill_records`` view, stating what the
+# Equivalent SQL (DuckDB) over a ``bill_records`` view, stating what the
 # operators above return; the tests compare both.
 
 _WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

@@ -105,7 +105,7 @@ def category_rows(merchants: DataFrame, facts: DataFrame) -> DataFrame:
     ).unionByName(facts.select(F.lit("fact").alias("kind"), F.col("trans_id").alias("id"), "category_id"))
 
 
-# Reference SQL (DuckDB) over ``fact_transactions``, ``dim_categories`` and
+# Equivalent SQL (DuckDB) over ``fact_transactions``, ``dim_categories`` and
 # ``fact_overrides`` views.
 
 OVERRIDE_FACT_CATEGORIES_SQL = """

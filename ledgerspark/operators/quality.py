@@ -153,7 +153,7 @@ def star_constraint_violations(categories: DataFrame, merchants: DataFrame, fact
     )
 
 
-# Reference SQL (DuckDB) over the star-schema views.
+# Equivalent SQL (DuckDB) over the star-schema views.
 
 DISTINCT_MERCHANT_NAMES_SQL = "SELECT DISTINCT original_name AS name FROM dim_merchants"
 

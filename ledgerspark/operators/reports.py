@@ -233,7 +233,7 @@ def report_dataset(facts: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over ``fact_transactions``, ``dim_categories`` and
+# Equivalent SQL (DuckDB) over ``fact_transactions``, ``dim_categories`` and
 # ``dim_merchants`` views, stating what the reports above return.
 
 

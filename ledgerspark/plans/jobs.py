@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import classify as C
 from ledgerspark.operators import cleaning as P
+from ledgerspark.operators import loading as W
+from ledgerspark.operators import overrides as O
+from ledgerspark.operators import quality as Q
 from ledgerspark.operators import reports as R
+from ledgerspark.operators import rules as K
+from ledgerspark.plans import ingest as T
+from ledgerspark.session import fresh_dir, materialize
+from ledgerspark.sources import bill_files as B
+from ledgerspark.sources import rule_file as RF
+from ledgerspark.sources.star import Star, StarStore
 from ledgerspark.tables import read_categories, read_facts, read_merchants, read_table
 
 REPORT_MONTH = "2026-03"
@@ -57,8 +66,6 @@ def carry_directions(spark: SparkSession, root: str) -> DataFrame:
 def clean_bill_records(spark: SparkSession, root: str) -> DataFrame:
     """Valid records as typed rows; the rejected ones are written, masked, to a
     quarantine folder from the same staged check."""
-    from ledgerspark.session import fresh_dir, materialize
-
     checked = materialize(P.checked_records(_records(spark, root)), "checked")
     P.rejected_from_checked(checked).write.mode("overwrite").parquet(fresh_dir(spark, "quarantine"))
     return P.clean_from_checked(checked)
@@ -146,8 +153,6 @@ def uncategorized_spending(spark: SparkSession, root: str) -> DataFrame:
 
 def spending_report(spark: SparkSession, root: str) -> DataFrame:
     """The report row, written as JSON and read back."""
-    from ledgerspark.session import fresh_dir
-
     report = R.report_dataset(read_facts(spark, root), read_categories(spark, root))
     out = fresh_dir(spark, "report")
     report.coalesce(1).write.mode("overwrite").json(out)
@@ -156,11 +161,6 @@ def spending_report(spark: SparkSession, root: str) -> DataFrame:
 
 # Star-schema loading ----------------------------------------------------------
 
-from ledgerspark.functions import merchant_key  # noqa: E402
-from ledgerspark.operators import loading as W  # noqa: E402
-from ledgerspark.plans import ingest as T  # noqa: E402
-from ledgerspark.session import fresh_dir, materialize  # noqa: E402
-from ledgerspark.sources.star import Star, StarStore  # noqa: E402
 
 
 def _initial_star(spark: SparkSession, root: str) -> Star:
@@ -229,8 +229,6 @@ def ingest_bills(spark: SparkSession, root: str) -> DataFrame:
 
 # Overrides, reclassification and quality -----------------------------------------
 
-from ledgerspark.operators import overrides as O  # noqa: E402
-from ledgerspark.operators import quality as Q  # noqa: E402
 
 
 def _write_star(spark: SparkSession, label: str, star: Star) -> Star:
@@ -300,8 +298,6 @@ def star_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 # Rule building -------------------------------------------------------------------
 
-from ledgerspark.operators import rules as K  # noqa: E402
-from ledgerspark.sources import rule_file as RF  # noqa: E402
 
 
 def _rule_replies(spark: SparkSession, root: str) -> DataFrame:
@@ -374,7 +370,6 @@ def read_rule_file(spark: SparkSession, root: str) -> DataFrame:
 
 # Bill files ----------------------------------------------------------------------
 
-from ledgerspark.sources import bill_files as B  # noqa: E402
 
 
 def _exports(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB over a folder of tables and comparing rows."""
+"""Running equivalent SQL in DuckDB over a folder of tables and comparing rows."""
 
 from __future__ import annotations
 

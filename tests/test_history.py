@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerspark.operators import overrides as O
 from ledgerspark.operators import quality as Q

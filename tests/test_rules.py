@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import types as T
 
 from ledgerspark.operators import rules as K
 from ledgerspark.plans import jobs
