@@ -348,6 +348,8 @@ def build_keyword_rules(spark: SparkSession, root: str) -> DataFrame:
     rules = K.build_rules(replies, merchants, _pins(spark, root))
     if parsed.where((F.col("stage") == "review") & F.col("ok")).limit(1).count() == 0:
         return rules.limit(0)
+    # The rule set feeds the file and the result: compute it once.
+    rules = materialize(rules, "built-rules")
     out = fresh_dir(spark, "rules")
     RF.write_rule_file(RF.rules_to_json(rules), f"{out}/rules.json")
     K.dropped_keyword_audit(parsed, merchants).write.mode("overwrite").parquet(f"{out}/dropped_keywords")
