@@ -415,3 +415,13 @@ def ingest_latest_export(spark: SparkSession, root: str) -> DataFrame:
     report = R.report_dataset(star.facts, star.categories)
     report.coalesce(1).write.mode("overwrite").json(f"{out}/report")
     return spark.read.schema(report.schema).json(f"{out}/report")
+
+
+def rebuild_rules_with_model(spark: SparkSession, root: str, model, guidance: str, batch_size: int = 200) -> DataFrame:
+    """Ask ``model`` for proposals and reviews over the merchant names, then
+    rebuild the rule set from the replies (pins from ``keyword_pins``)."""
+    from ledgerspark.operators.rule_model import ask_for_rules
+
+    merchants = read_merchants(spark, root)
+    replies = ask_for_rules(merchants, model, guidance, batch_size)
+    return K.build_rules(replies, merchants, _pins(spark, root))
