@@ -157,6 +157,34 @@ def uncategorized_spending(facts: DataFrame, categories: DataFrame, merchants: D
     return per_peer.join(names, "peer_id", "left").select("peer_id", "original_name", "facts", "total")
 
 
+def top_merchants_by_expense(facts: DataFrame, merchants: DataFrame, limit: int = 20) -> DataFrame:
+    """The ``limit`` merchants with the largest total expense (ties by peer_id),
+    with their fact count; facts without a known merchant are left out."""
+    per_peer = (
+        facts.where((F.col("direction") == EXPENSE) & F.col("peer_id").isNotNull())
+        .groupBy("peer_id")
+        .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("facts"))
+    )
+    names = merchants.groupBy("peer_id").agg(F.min("original_name").alias("original_name"))
+    return (
+        per_peer.join(names, "peer_id", "inner")
+        .orderBy(F.desc("total"), F.asc("peer_id"))
+        .limit(limit)
+        .select("peer_id", "original_name", "total", "facts")
+    )
+
+
+def essential_spending(facts: DataFrame, categories: DataFrame) -> DataFrame:
+    """Expense of categorized facts split by the category's essential flag."""
+    cats = broadcast_if_small(categories.select("category_id", "is_essential"))
+    return (
+        facts.where(F.col("direction") == EXPENSE)
+        .join(cats, "category_id", "inner")
+        .groupBy(F.col("is_essential").cast("tinyint").alias("is_essential"))
+        .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("facts"))
+    )
+
+
 def _series(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     return df.select(
         F.lit(name).alias("series"),
@@ -309,3 +337,21 @@ WHERE f.direction = 1
   AND (f.category_id IS NULL OR f.category_id NOT IN (SELECT category_id FROM dim_categories WHERE category_id IS NOT NULL))
 GROUP BY f.peer_id
 """
+
+TOP_MERCHANTS_BY_EXPENSE_SQL = """
+SELECT f.peer_id, m.original_name, CAST(sum(f.amount) AS DECIMAL(20,2)) AS total, count(*) AS facts
+FROM fact_transactions f
+JOIN (SELECT peer_id, min(original_name) AS original_name FROM dim_merchants GROUP BY peer_id) m
+  ON f.peer_id = m.peer_id
+WHERE f.direction = 1
+GROUP BY f.peer_id, m.original_name
+ORDER BY total DESC, f.peer_id
+LIMIT 20
+"""
+
+ESSENTIAL_SPENDING_SQL = """
+SELECT CAST(c.is_essential AS TINYINT) AS is_essential, CAST(sum(f.amount) AS DECIMAL(20,2)) AS total,
+       count(*) AS facts
+FROM fact_transactions f JOIN dim_categories c ON f.category_id = c.category_id
+WHERE f.direction = 1 GROUP BY 1
+"""

@@ -151,6 +151,14 @@ def uncategorized_spending(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def top_merchants_by_expense(spark: SparkSession, root: str) -> DataFrame:
+    return R.top_merchants_by_expense(read_facts(spark, root), read_merchants(spark, root))
+
+
+def essential_spending(spark: SparkSession, root: str) -> DataFrame:
+    return R.essential_spending(read_facts(spark, root), read_categories(spark, root))
+
+
 def spending_report(spark: SparkSession, root: str) -> DataFrame:
     """The report row, written as JSON and read back."""
     report = R.report_dataset(read_facts(spark, root), read_categories(spark, root))
