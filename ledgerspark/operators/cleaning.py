@@ -154,9 +154,6 @@ def rejected_bill_records(records: DataFrame) -> DataFrame:
     return rejected_from_checked(checked_records(records))
 
 
-def split_clean_and_rejected(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return clean_bill_records(records), rejected_bill_records(records)
-
 
 # Equivalent SQL (DuckDB) over a ``bill_records`` view, stating what the
 # operators above return; the tests compare both.

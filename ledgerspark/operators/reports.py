@@ -185,12 +185,6 @@ def essential_spending(facts: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def _series(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    return df.select(
-        F.lit(name).alias("series"),
-        F.struct(F.col(key).alias("k"), F.col(value).alias("v")).alias("point"),
-    )
-
 
 def report_dataset(facts: DataFrame, categories: DataFrame) -> DataFrame:
     """The spending report's content as one row of ordered arrays and formatted totals.

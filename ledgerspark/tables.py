@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.schemas import CATEGORY_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, MERCHANT_COLUMNS
+from ledgerspark.schemas import CATEGORY_COLUMNS, FACT_SCHEMA, MERCHANT_COLUMNS
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,7 +25,3 @@ def read_merchants(spark: SparkSession, root: str) -> DataFrame:
 
 def read_categories(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "dim_categories").select(*CATEGORY_COLUMNS)
-
-
-def fact_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FACT_COLUMNS)
