@@ -252,11 +252,12 @@ def build_rules(
     merchants: DataFrame,
     pins: DataFrame,
     patterns: DataFrame | None = None,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """The whole rebuild: review replies → candidates → validated → pinned →
     pattern moves → single owner → backfill, as rule rows; empty when no
-    review reply parses."""
-    parsed = parse_rule_replies(replies)
+    review reply parses.  ``parsed`` may pass replies already parsed."""
+    parsed = parsed if parsed is not None else parse_rule_replies(replies)
     candidates = materialize(normalize_candidates(parsed), "candidates")
     validated = validate_keywords(candidates, merchants)
     pinned = pin_keywords(validated, pins)

@@ -352,8 +352,8 @@ def build_keyword_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the rules; write the rule file and the audit only when a review reply parses."""
     replies = _rule_replies(spark, root)
     merchants = read_merchants(spark, root)
-    parsed = K.parse_rule_replies(replies)
-    rules = K.build_rules(replies, merchants, _pins(spark, root))
+    parsed = materialize(K.parse_rule_replies(replies), "parsed-replies")
+    rules = K.build_rules(replies, merchants, _pins(spark, root), parsed=parsed)
     if parsed.where((F.col("stage") == "review") & F.col("ok")).limit(1).count() == 0:
         return rules.limit(0)
     # The rule set feeds the file and the result: compute it once.
