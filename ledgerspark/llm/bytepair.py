@@ -21,12 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.idcache import IdCache, flat, take
 from ledgerspark.llm.textarrays import blocks, mix, prefix_hashes, range_hashes
 from ledgerspark.tables import read_table
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
-# Pre-tokens outside the vocabulary whose ids a Python worker keeps, and how many it gathers before sorting them in.
-KEPT_MERGES, RECENT_MERGES = 2_000_000, 100_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -39,18 +38,6 @@ def read_ranks(path: str) -> list[bytes]:
     return tokens
 
 
-def flat(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Byte strings as one array and their offsets."""
-    return np.frombuffer(b"".join(values), np.uint8), np.concatenate(([0], np.cumsum([len(v) for v in values], dtype=np.int64)))
-
-
-def take(values: np.ndarray, offsets: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ranges ``which`` of a flat array one after the other, and where each starts."""
-    sizes = offsets[which + 1] - offsets[which]
-    bounds = np.concatenate(([0], np.cumsum(sizes)))
-    return values[np.repeat(offsets[which] - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds
-
-
 class PerfectHash:
     """A minimal perfect hash of 64-bit keys: ``n`` keys fill exactly ``n`` slots.
 
@@ -187,35 +174,6 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class MergedIds:
-    """The ids of pre-tokens met before, by their hash: a few in a dictionary, the rest in sorted arrays."""
-
-    def __init__(self):
-        self.recent: dict[int, bytes] = {}
-        self.keys, self.values, self.offsets = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def sorted_place(self, keys: np.ndarray) -> np.ndarray:
-        """Where the sorted arrays hold each key; -1 if they don't."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[place] == keys, place, -1)
-
-    def tidy(self) -> None:
-        """Sorts the dictionary's entries in; starts anew when there are too many."""
-        if len(self.recent) < RECENT_MERGES:
-            return
-        if len(self.keys) > KEPT_MERGES:
-            self.__init__()
-            return
-        keys = np.concatenate((self.keys, np.fromiter(self.recent, np.uint64, len(self.recent))))
-        sizes = np.concatenate((np.diff(self.offsets), [len(v) // 4 for v in self.recent.values()]))
-        values = np.concatenate((self.values, np.frombuffer(b"".join(self.recent.values()), np.int32)))
-        order = np.argsort(keys)
-        self.values, self.offsets = take(values, np.concatenate(([0], np.cumsum(sizes))), order)
-        self.keys, self.recent = keys[order], {}
-
-
 class Encoder:
     """Encodes blocks of texts; holds the vocabulary and the ids of pre-tokens outside it."""
 
@@ -223,7 +181,7 @@ class Encoder:
         data, offsets = flat(tokens)
         self.tokens, self.hash = tokens, PerfectHash(range_hashes(prefix_hashes(data), offsets[:-1], offsets[1:]))
         self.ranks: dict[bytes, int] = {}
-        self.merged = MergedIds()
+        self.merged = IdCache()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, and where each text's ids start."""
@@ -236,27 +194,19 @@ class Encoder:
             return ids, np.searchsorted(starts, offsets)
         distinct, one, place = np.unique(keys[missing], return_index=True, return_inverse=True)
         self.ranks = self.ranks or {token: rank for rank, token in enumerate(self.tokens)}
-        known = self.merged.sorted_place(distinct)
-        old, old_at = take(self.merged.values, self.merged.offsets, known[known >= 0])
-        new, raw, recent = np.flatnonzero(known < 0), data.tobytes(), self.merged.recent
-        pieces = missing[one[new]]
-        merged = []
-        for key, s, e in zip(distinct[new].tolist(), starts[pieces].tolist(), ends[pieces].tolist()):
-            found = recent.get(key)
-            if found is None:
-                found = recent[key] = np.array(merge_bytes(raw[s:e], self.ranks), np.int32).tobytes()
-            merged.append(found)
-        self.merged.tidy()
+        raw = data.tobytes()
+
+        def merge(which: np.ndarray) -> list[bytes]:
+            pieces = missing[one[which]]
+            ranges = zip(starts[pieces].tolist(), ends[pieces].tolist())
+            return [np.array(merge_bytes(raw[s:e], self.ranks), np.int32).tobytes() for s, e in ranges]
+
+        merged, merged_at = self.merged.ids(distinct, merge)
         # One table of id ranges: each token of the vocabulary, then the merged pre-tokens.
         size = len(self.tokens)
-        table = np.concatenate((np.arange(size, dtype=np.int32), old, np.frombuffer(b"".join(merged), np.int32)))
-        new_at = size + len(old) + np.cumsum([len(m) // 4 for m in merged], dtype=np.int64)
-        ranges = np.concatenate((np.arange(size), size + old_at, new_at))
-        row = np.empty(len(distinct), np.int64)
-        row[known >= 0] = size + np.arange(len(old_at) - 1)
-        row[new] = size + len(old_at) - 1 + np.arange(len(new))
-        ids[missing] = row[place]
-        found, at = take(table, ranges, ids)
+        ids[missing] = size + place
+        table = np.concatenate((np.arange(size, dtype=np.int32), merged))
+        found, at = take(table, np.concatenate((np.arange(size), size + merged_at)), ids)
         return found, at[np.searchsorted(starts, offsets)]
 
 

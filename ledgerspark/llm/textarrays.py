@@ -94,13 +94,10 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverse[starts] + lengths)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a block, A-Z lower-cased, and the index of each word's text.
-
-    Words are runs of bytes other than space and the control characters 9 to 13.
-    """
+def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a block start and end: runs of bytes other than space and the control characters 9 to 13."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     word = ~_SPACE[data]
     inner = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
     begins = word.copy()
@@ -109,9 +106,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = word.copy()
     ends[:-1] &= ~word[1:]
     ends[inner - 1] = word[inner - 1]
-    starts = np.flatnonzero(begins)
-    hashes = range_hashes(prefix_hashes(data, _LOWER_CODES), starts, np.flatnonzero(ends) + 1)
-    return hashes, np.searchsorted(offsets, starts, side="right") - 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a block, A-Z lower-cased, and the index of each word's text."""
+    starts, ends = word_ranges(data, offsets)
+    return range_hashes(prefix_hashes(data, _LOWER_CODES), starts, ends), np.searchsorted(offsets, starts, side="right") - 1
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
