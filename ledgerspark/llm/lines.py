@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerspark.tables import read_table
 
@@ -46,29 +47,36 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append("\n".join(line for line, g in zip(lines, gone) if not g) if text.is_valid else None)
             sizes.append(len(lines))
             removed.append(int(gone.sum()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())], ["id", "text", "n_lines", "n_removed"])
+        columns = [batch.column(0), pa.array(texts, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["row", "text", "n_lines", "n_removed"])
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, text_col, n_lines, n_removed)`` for every row, the text without later copies of line windows.
+    """``docs`` without later copies of line windows in ``text_col``, and with ``n_lines`` and ``n_removed``.
 
-    Lines end at ``\\n``.  A null text has no lines and stays null; texts of
-    fewer than three lines are never cut; a window of blank lines doesn't count.
-    Rows without an id are ordered first; whole rows that repeat count as one
-    document and get the same result.  Further columns are not read.
+    Lines end at ``\\n``; ``n_lines`` counts them before the cut.  A null text
+    has no lines and stays null; texts of fewer than three lines are never cut;
+    a window of blank lines doesn't count.  Rows without an id are ordered
+    first; rows equal in id and text count as one document and get the same
+    result.  Further columns stay as they are, but for ones named like the counts, which are replaced.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("tag"), F.col(text_col).alias("text"))
+    others = [c for c in docs.columns if c.lower() not in (text_col.lower(), "n_lines", "n_removed")]
+    row = F.struct(*others).alias("row")
+    source = docs.select(row, F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("tag"), F.col(text_col).alias("text"))
     windows = source.select("id", "tag", F.explode(_windows(F.col("text"))).alias("w")).select("id", "tag", "w.*")
     place = F.struct("id", "tag", "at")
     repeated = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     later = windows.join(repeated, ["h1", "h2"]).where(place > F.col("first"))
     starts = later.groupBy("id", "tag").agg(F.collect_set("at").alias("starts"))
     same = F.col("d.id").eqNullSafe(F.col("s.id")) & (F.col("d.tag") == F.col("s.tag"))
-    joined = source.alias("d").join(starts.alias("s"), same, "left")
-    found = joined.select("d.id", "d.text", "s.starts").mapInArrow(_without, "id long, text string, n_lines long, n_removed long")
-    return found.withColumnsRenamed({"id": id_col, "text": text_col})
+    joined = source.alias("d").join(starts.alias("s"), same, "left").select("d.row", "d.text", "s.starts")
+    kinds = [joined.schema["row"], *(StructField(n, k) for n, k in (("text", StringType()), ("n_lines", LongType()), ("n_removed", LongType())))]
+    found = joined.mapInArrow(_without, StructType(kinds))
+    columns = [F.col("text").alias(c) if c.lower() == text_col.lower() else F.col("row").getField(c).alias(c) for c in docs.columns if c in others or c.lower() == text_col.lower()]
+    return found.select(*columns, "n_lines", "n_removed")
 
 
 def deduplicated_lines(spark, sf_dir: str) -> DataFrame:
     """All documents without later copies of three-line windows."""
-    return without_repeated_lines(read_table(spark, sf_dir, "documents"))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return without_repeated_lines(docs)

@@ -191,10 +191,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the row with the smallest id stays.
 
-    Rows without an id or without words stay; of rows that repeat an id one stays.
+    Rows without an id or without words stay; rows that share an id stay or go together.
     """
-    found = similar_documents(docs, id_col, text_col, threshold).where("component_id IS NOT NULL AND n_shingles > 0")
-    copies = found.where(F.col(id_col).isNull() | (F.col(id_col) != F.col("component_id"))).select(F.col(id_col).alias("_copy"))
+    found = similar_documents(docs, id_col, text_col, threshold)
+    copies = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy"))
     return docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")
 
 

@@ -87,6 +87,11 @@ def prefix_hashes(data: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarr
     return sums
 
 
+def lower_prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """The same with A-Z taken as a-z."""
+    return prefix_hashes(data, _LOWER_CODES)
+
+
 def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The 64-bit hash of every byte range; equal bytes give equal hashes wherever they stand."""
     inverse = powers(len(sums))[1]
@@ -112,7 +117,7 @@ def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of a block, A-Z lower-cased, and the index of each word's text."""
     starts, ends = word_ranges(data, offsets)
-    return range_hashes(prefix_hashes(data, _LOWER_CODES), starts, ends), np.searchsorted(offsets, starts, side="right") - 1
+    return range_hashes(lower_prefix_hashes(data), starts, ends), np.searchsorted(offsets, starts, side="right") - 1
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
