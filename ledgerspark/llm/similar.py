@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import connected_components
+from ledgerspark.llm.packing import packed_texts, unpack
 from ledgerspark.llm.textarrays import SHINGLE_BITS, blocks, mix, shingle_sets
 from ledgerspark.session import materialize
 from ledgerspark.tables import read_table
@@ -114,7 +115,10 @@ def _differ_little(threshold: int) -> Column:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
-    """Those of the distinct ``pairs(a, b)`` whose whole ``texts(node, text)`` are similar enough."""
+    """Those of the distinct ``pairs(a, b)`` whose whole ``texts(node, packed)`` are similar enough.
+
+    The texts that take part are set aside first, so that the others move once.
+    """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,14 +126,17 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
             for k in range(batch.num_rows):
                 (x, y) = (
                     shingle_sets(np.frombuffer(t, np.uint8), np.array([0, len(t)]))[0]
-                    for t in (batch.column(c)[k].as_py().encode() for c in (2, 3))
+                    for t in (unpack(batch.column(c)[k].as_py()) for c in (2, 3))
                 )
                 both = len(x) + len(y) - len(np.union1d(x, y))
                 keep[k] = 100 * both >= threshold * (len(x) + len(y) - both)
             yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(keep)) for c in (0, 1)], ["a", "b"])
 
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+    pairs = materialize(pairs, "pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = materialize(texts.join(nodes, "node", "left_semi"), "pair-texts")
+    left = texts.select(F.col("node").alias("a"), F.col("packed").alias("text_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("packed").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
@@ -160,7 +167,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = shared.alias("x").join(first.alias("y"), "h").where((F.col("x.node") > F.col("y.node")) & _may_link(threshold))
     pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     wanted = shared.select("node").distinct()
-    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
+    texts = packed_texts(docs, text_col, F.col(id_col).cast("long").alias("node"))
     links = materialize(verified(pairs, texts, threshold), "links")
     groups = connected_components(links)
 

@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.textarrays import blocks, mix, pack_column, prefix_hashes, range_hashes, unpack
+from ledgerspark.llm.packing import packed_texts, unpack
+from ledgerspark.llm.textarrays import blocks, mix, prefix_hashes, range_hashes
 from ledgerspark.session import materialize
 from ledgerspark.tables import read_table
 
@@ -189,13 +190,6 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(spans, kind)], ["id", "kept", "spans"])
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for k in range(0, batch.num_rows, 500):
-            part = batch.slice(k, 500)
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pack_column(part.column(2))], ["id", "tag", "packed"])
-
-
 def _same_text(texts: DataFrame, other: DataFrame) -> Column:
     return texts["id"].eqNullSafe(other["id"]) & (texts["tag"] == other["tag"])
 
@@ -226,7 +220,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = materialize(found.select(F.when(F.col("ask"), F.col("follows")).alias("follows"), "id", "place", "covered"), "phrases")
 
     tag_of = F.shiftright("place", _START_BITS + 2 * _SMALL_BITS).alias("tag")
-    packed = source.mapInArrow(_packed, "id long, tag long, packed binary")
+    packed = packed_texts(source, "text", F.col("id"), F.col("tag"))
     asked = found.where("follows IS NOT NULL").groupBy("id", tag_of).agg(F.collect_list(F.struct("follows", "place", "covered")).alias("asked"))
     pieces = packed.join(asked, _same_text(packed, asked)).select(packed["id"], "packed", "asked").mapInArrow(
         _excerpts(length), "follows long, id long, place long, covered boolean, piece binary"

@@ -157,19 +157,3 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORD
     fresh = np.ones(len(ids), bool)
     fresh[1:] = (ids[1:] != ids[:-1]) | (of[1:] != of[:-1])
     return ids[fresh], np.concatenate(([0], np.cumsum(np.bincount(of[fresh], minlength=n_texts))))
-
-
-def pack(text: bytes) -> bytes:
-    """``text`` compressed for a shuffle, with its length in front."""
-    return len(text).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(text, asbytes=True)
-
-
-def unpack(packed: bytes) -> bytes:
-    return pa.Codec("zstd").decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
-
-
-def pack_column(texts: pa.Array) -> pa.Array:
-    """Every text of a column packed; null becomes an empty text."""
-    raw, offsets = string_buffers(texts)
-    raw = memoryview(raw)
-    return pa.array([pack(raw[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.binary())

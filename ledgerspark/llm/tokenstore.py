@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.idcache import IdCache, take
-from ledgerspark.llm.textarrays import blocks, pack_column, prefix_hashes, range_hashes, unpack, word_ranges
+from ledgerspark.llm.packing import packed_texts, unpack
+from ledgerspark.llm.textarrays import blocks, prefix_hashes, range_hashes, word_ranges
 from ledgerspark.session import fresh_dir
 from ledgerspark.tables import read_table
 
@@ -138,12 +139,6 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     """
     tokenizer = WordTokenizer(definition)
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500)
-                yield pa.RecordBatch.from_arrays([part.column(0), pack_column(part.column(1))], ["id", "packed"])
-
     def segment(ids: list, counts: list, parts: list, before: int) -> pa.RecordBatch:
         codes = AddressableIds.encode(np.concatenate(parts)).to_bytes()
         columns = [[TaskContext.get().partitionId()], [before], [sum(counts)], [ids], [counts], [codes]]
@@ -170,7 +165,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
         if ids:
             yield segment(ids, counts, parts, before)
 
-    source = docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(packed, "id long, packed binary")
+    source = packed_texts(docs, text_col, F.col(id_col).cast("long").alias("id"))
     ordered = source.repartitionByRange("id").sortWithinPartitions("id", "packed")
     schema = "part int, before long, n long, ids array<long>, counts array<long>, codes binary"
     ordered.mapInArrow(write, schema).write.option("compression", "none").parquet(path)
