@@ -24,15 +24,18 @@ WINDOW = 3
 
 def _windows(text: Column) -> Column:
     """The 128-bit hashes of all windows that are not blank throughout."""
-    lines = F.split(text, "\n", -1)
 
-    def one(k: Column) -> Column:
-        parts = [F.element_at(lines, (k + i).cast("int")) for i in range(1, WINDOW + 1)]
-        blank = F.trim(F.concat(*parts)) == ""
-        return F.when(~blank, F.struct(k.cast("int").alias("at"), F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(WINDOW), *parts).alias("h2")))
+    def all_windows(lines: Column) -> Column:
+        def one(k: Column) -> Column:
+            parts = [F.element_at(lines, (k + i).cast("int")) for i in range(1, WINDOW + 1)]
+            blank = F.trim(F.concat(*parts)) == ""
+            return F.when(~blank, F.struct(k.cast("int").alias("at"), F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(WINDOW), *parts).alias("h2")))
 
-    places = F.when(F.size(lines) >= WINDOW, F.sequence(F.lit(0), F.size(lines) - WINDOW)).otherwise(F.array().cast("array<int>"))
-    return F.array_compact(F.transform(places, one))
+        return F.transform(F.sequence(F.lit(0), F.size(lines) - WINDOW), one)
+
+    # The outer transform binds the lines, so that a text is split once and not for every window.
+    lines = F.filter(F.array(F.split(text, "\n", -1)), lambda found: F.size(found) >= WINDOW)
+    return F.array_compact(F.flatten(F.transform(lines, all_windows)))
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
