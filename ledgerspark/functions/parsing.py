@@ -11,7 +11,7 @@ from ledgerspark.schemas import EXPENSE_TEXT, INCOME_TEXT
 # A decimal numeral: optional '-', digits, optional fraction; no exponent,
 # sign '+', currency sign or grouping (commas are removed before the check).
 _NUMERAL = rf"^{UNICODE_SPACE}*-?[0-9]+(\.[0-9]+)?{UNICODE_SPACE}*$"
-_TRADE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TRADE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def amount_from_text(c: Column | str) -> Column:

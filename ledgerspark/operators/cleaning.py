@@ -52,14 +52,14 @@ def drop_blank_records(records: DataFrame) -> DataFrame:
 
 def parse_bill_amounts(records: DataFrame) -> DataFrame:
     """Amount text of each distinct record as decimal(10,2), NULL if unparsable."""
-    return distinct_records(records).select(
-        *RECORD_KEY, "amount_text", amount_from_text("amount_text").alias("amount")
-    )
+    narrow = distinct_records(records.select(*RECORD_KEY, "amount_text"))
+    return narrow.withColumn("amount", amount_from_text("amount_text"))
 
 
 def encode_directions(records: DataFrame) -> DataFrame:
     """Direction of each distinct non-blank record: 1 expense, 0 income, else NULL."""
-    return drop_blank_records(distinct_records(records)).select(
+    narrow = records.select(*RECORD_KEY, "trade_time", "direction_text")
+    return distinct_records(drop_blank_records(narrow)).select(
         *RECORD_KEY, "direction_text", direction_from_text("direction_text").alias("direction")
     )
 
@@ -88,10 +88,13 @@ def checked_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     With ``dedupe`` records read twice are kept once; a stream leaves that to
     its stateful step instead, since an unbounded dedupe would keep every key.
     """
-    base = distinct_records(records) if dedupe else records
     short = F.lit(False)
     for f in BILL_FIELDS:
         short = short | F.col(f).isNull()
+    # Only what the checks and the facts need is deduplicated: long notes and products stay in the scan.
+    used = ["trade_time", "trade_type", "counterparty", "direction_text", "amount_text", "payment_method", "status", "order_id"]
+    narrow = records.select(*RECORD_KEY, *used, short.alias("_short"))
+    base = distinct_records(narrow) if dedupe else narrow
     typed = base.select(
         "*",
         trade_time_from_text("trade_time").alias("_time"),
@@ -100,7 +103,7 @@ def checked_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     )
     reason = (
         F.when(is_blank(F.col("trade_time")), F.lit("blank"))
-        .when(short, F.lit("short"))
+        .when(F.col("_short"), F.lit("short"))
         .when(F.col("_time").isNull(), F.lit("bad_time"))
         .when(F.col("_amount").isNull(), F.lit("bad_amount"))
         .when(F.col("_direction").isNull(), F.lit("bad_direction"))

@@ -96,7 +96,8 @@ def propose_rules(
             "_names",
         )
     )
-    asked = grouped.mapInPandas(_ask(model, "_names", proposal_prompt), REPLY_SCHEMA)
+    tasks = names.sparkSession.sparkContext.defaultParallelism
+    asked = grouped.repartition(tasks, "batch_id").mapInPandas(_ask(model, "_names", proposal_prompt), REPLY_SCHEMA)
     return materialize(asked, "proposals")
 
 

@@ -54,8 +54,11 @@ def parse_rule_replies(replies: DataFrame) -> DataFrame:
     """Each reply unwrapped, with ``ok`` (one complete JSON object) and its keys in order."""
     body = unfence(F.col("reply"))
     parsed = replies.select("reply_id", "batch_id", "stage", body.alias("body"))
+    # The parser stops after the first value; inside brackets, whatever follows it shows.
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
     is_object = F.coalesce(
-        F.schema_of_variant(F.try_parse_json("body")).startswith("OBJECT"), F.lit(False)
+        F.schema_of_variant(F.try_parse_json("body")).startswith("OBJECT") & alone, F.lit(False)
     )
     return parsed.select(
         "reply_id",

@@ -42,7 +42,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         current = tempfile.mkdtemp(prefix="ledgerspark-")
-        spark.conf.set(CHECKPOINT_CONF, current)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
     return current.rstrip("/")
