@@ -33,6 +33,11 @@ CHUNK_BITS = 8
 RANK_BITS = 512
 # A segment ends with the document that brings it to this many ids.
 SEGMENT_IDS = 1 << 19
+WORDS_AT_ONCE = 200
+
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK[[ord(c) for c in ".,;:!?"]] = True
 
 
 class AddressableIds:
@@ -111,21 +116,40 @@ class WordTokenizer:
     def __setstate__(self, definition):
         self.__init__(definition)
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word; many go through the tokenizer as one text, with a special token between them."""
+        mark_id, mark = next(((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special), (None, None))
+        found: list[bytes] = []
+        for k in range(0, len(words), WORDS_AT_ONCE):
+            part = words[k : k + WORDS_AT_ONCE]
+            if mark is None or any("<" in word for word in part):  # a word could hold the mark itself
+                every = self.tokenizer.encode_batch(part, add_special_tokens=False)
+                found += [np.array(x.ids, np.int32).tobytes() for x in every]
+                continue
+            ids = np.array(self.tokenizer.encode(mark.join(part), add_special_tokens=False).ids, np.int32)
+            raw, ends = ids.tobytes(), (4 * np.flatnonzero(ids == mark_id)).tolist()
+            found += [raw[s:e] for s, e in zip([0, *(e + 4 for e in ends)], [*ends, len(raw)], strict=True)]
+        return found
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, and the offsets of each text's ids."""
         from tokenizers import Tokenizer
 
         self.tokenizer = self.tokenizer or Tokenizer.from_str(self.definition)
         starts, ends = word_ranges(data, offsets)
+        # The tokenizer also cuts between a letter and a mark behind it, so "word." needs no entry of its own.
+        cuts = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1 if len(data) else starts
+        cuts = np.setdiff1d(cuts, offsets, assume_unique=True)
+        starts, ends = np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((ends, cuts)))
         keys = range_hashes(prefix_hashes(data), starts, ends)
         distinct, one, place = np.unique(keys, return_index=True, return_inverse=True)
         raw = data.tobytes()
 
-        def encode_words(which: np.ndarray) -> list[bytes]:
-            words = [raw[s:e].decode("utf-8", "replace") for s, e in zip(starts[one[which]].tolist(), ends[one[which]].tolist())]
-            return [np.array(x.ids, np.int32).tobytes() for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        def encode_new(which: np.ndarray) -> list[bytes]:
+            ranges = zip(starts[one[which]].tolist(), ends[one[which]].tolist())
+            return self._encode_words([raw[s:e].decode("utf-8", "replace") for s, e in ranges])
 
-        values, value_at = self.known.ids(distinct, encode_words)
+        values, value_at = self.known.ids(distinct, encode_new)
         ids, at = take(values, value_at, place)
         return ids, at[np.searchsorted(starts, offsets)]
 
