@@ -113,7 +113,7 @@ def test_later_line_windows_go(spark, nothing):
     assert found == {
         0: ("a\nb\nc\nd", 0), 1: ("x\ny", 3), 2: ("e", 3), 3: ("a\nb", 0), 4: (None, 0),
         5: ("", 0), 6: ("q", 4), 7: ("\n\n\n", 0), 8: ("\n\n\n", 0),
-    }
+    }
     assert without_repeated_lines(nothing).count() == 0
 
 
@@ -182,7 +182,7 @@ def test_reordered_benchmark_texts_are_found(spark, docs, nothing):
     texts = {
         1: f"before {item.upper()} after", 2: " ".join(["x", *words[6:], "and then", *words[:6]]),
         3: " ".join(words[:6]), 4: "tiny", 5: " ".join(words[::-1]), 6: None, 7: "a tiny text",
-    }
+    }
     found = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, item), (2, "tiny"), (3, None), (4, " ")], "item_id long, text string")
     assert {tuple(r) for r in benchmark_leaks(found, benchmark).collect()} == {(1, 1, 1.0), (2, 1, 1.0), (4, 2, 1.0), (7, 2, 1.0)}
