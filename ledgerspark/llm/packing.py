@@ -15,7 +15,8 @@ from ledgerspark.llm.textarrays import string_buffers
 ROWS = 500
 
 
-def _pack(text: bytes) -> bytes:
+def pack(text: bytes) -> bytes:
+    """A compressed text with its length before it."""
     return len(text).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(text, asbytes=True)
 
 
@@ -27,14 +28,14 @@ def unpack(packed: bytes) -> bytes:
 def packed_texts(docs: DataFrame, text_col: str, *columns: Column) -> DataFrame:
     """``columns`` of ``docs`` and ``packed``, its compressed text; null becomes an empty text."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, ROWS):
                 part = batch.slice(k, ROWS)
                 raw, offsets = string_buffers(part.column(part.num_columns - 1))
                 raw, ends = memoryview(raw), offsets.tolist()
-                packed = pa.array([_pack(raw[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+                packed = pa.array([pack(raw[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], packed], [*part.schema.names[:-1], "packed"])
 
     source = docs.select(*columns, F.col(text_col).alias("packed"))
-    return source.mapInArrow(pack, StructType([*source.schema.fields[:-1], StructField("packed", BinaryType())]))
+    return source.mapInArrow(pack_all, StructType([*source.schema.fields[:-1], StructField("packed", BinaryType())]))

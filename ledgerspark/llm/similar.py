@@ -24,39 +24,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import connected_components
-from ledgerspark.llm.packing import packed_texts, unpack
+from ledgerspark.llm.packing import pack, packed_texts, unpack
 from ledgerspark.llm.textarrays import SHINGLE_BITS, blocks, mix, shingle_sets
 from ledgerspark.session import materialize
 from ledgerspark.tables import read_table
 
-# Shingles are counted in this many hashed cells; it bounds what the driver holds.
-RARITY_CELLS = 1 << 18
-_CELL_SHIFT = np.uint64(SHINGLE_BITS - 18)
+# Shingles are counted in this many hashed cells, a byte of each for every task that ranks shingles.
+CELL_BITS = 24
+# The counts move in pieces of this many cells.
+PIECE = 1 << 14
+_CELL_SHIFT = np.uint64(SHINGLE_BITS - CELL_BITS)
 _PARITIES = ["p0", "p1", "p2", "p3"]
+# Words of 64 parity bits that tell how much two sets differ before their texts are compared.
+_MARKS = 16
 
 
 def _cells(ids: np.ndarray) -> np.ndarray:
     return (ids >> _CELL_SHIFT).astype(np.int64)
 
 
+def _classes(codes: np.ndarray) -> np.ndarray:
+    """Classes from 0 (rare) to 63 for counts ``c`` given as ``8 * log2(c + 1)``, relative to the mean count."""
+    sizes = 2 ** (np.arange(256) / 8)
+    mean = np.bincount(codes, minlength=256) @ sizes / len(codes)
+    return np.clip(8 + 3 * np.log2(sizes / mean), 0, 63).astype(np.uint8)[codes]
+
+
 def rarity_classes(docs: DataFrame, text_col: str) -> np.ndarray:
     """A class from 0 (rare) to 63 for every cell, from the document counts of all shingles."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(RARITY_CELLS, np.int64)
+        seen = np.zeros(1 << CELL_BITS, np.uint32)
         for batch in batches:
             for _, _, data, offsets in blocks(batch.column(0)):
-                seen += np.bincount(_cells(shingle_sets(data, offsets)[0]), minlength=RARITY_CELLS)
-        cells = np.flatnonzero(seen)
-        for k in range(0, len(cells), 1 << 16):
-            part = cells[k : k + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(seen[part])], ["cell", "n"])
+                np.add.at(seen, _cells(shingle_sets(data, offsets)[0]), np.uint32(1))
+        for k, piece in enumerate(seen.reshape(-1, PIECE)):
+            if piece.any():
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([pack(piece.tobytes())], pa.binary())], ["piece", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums.setdefault(k, np.zeros(PIECE))
+                sums[k] += np.frombuffer(unpack(counts.as_py()), np.uint32)
+        codes = [np.rint(8 * np.log2(total + 1)).clip(0, 255).astype(np.uint8).tobytes() for total in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(codes, pa.binary())], ["piece", "codes"])
 
-    counted = docs.select(text_col).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    rows = counted.toPandas()  # at most RARITY_CELLS rows
-    totals = np.ones(RARITY_CELLS)
-    totals[rows["cell"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
-    return np.clip(4 * np.log2(totals / np.median(totals)), 0, 63).astype(np.uint8)
+    counted = docs.select(text_col).mapInArrow(count, "piece int, counts binary").repartition("piece").mapInArrow(add, "piece int, codes binary")
+    codes = np.zeros(((1 << CELL_BITS) // PIECE, PIECE), np.uint8)
+    for row in counted.collect():  # one byte a cell
+        codes[row["piece"]] = np.frombuffer(row["codes"], np.uint8)
+    return _classes(codes.ravel())
 
 
 def shingle_profiles(docs: DataFrame, id_col: str, text_col: str, threshold: int, rarity: np.ndarray) -> DataFrame:
@@ -71,14 +90,17 @@ def shingle_profiles(docs: DataFrame, id_col: str, text_col: str, threshold: int
                 full = np.flatnonzero(sizes)
                 at = bounds[:-1][full]
                 columns = []
-                bit, word = np.uint64(1) << (ids & np.uint64(63)), (ids >> np.uint64(6)) & np.uint64(3)
-                parts = [(np.add, mix(ids)), (np.add, mix(ids ^ np.uint64(0x5851F42D4C957F2D)))]
-                parts += [(np.bitwise_xor, np.where(word == k, bit, np.uint64(0))) for k in range(4)]
-                for how, values in parts:
+                for values in (mix(ids), mix(ids ^ np.uint64(0x5851F42D4C957F2D))):
                     out = np.zeros(hi - lo, np.uint64)
                     if len(full):
-                        out[full] = how.reduceat(values, at)
+                        out[full] = np.add.reduceat(values, at)
                     columns.append(pa.array(out.view(np.int64)))
+                marks = np.zeros((hi - lo) * _MARKS, np.uint64)
+                word = np.repeat(np.arange(hi - lo) * _MARKS, sizes) + ((ids >> np.uint64(6)) % np.uint64(_MARKS)).astype(np.int64)
+                np.bitwise_xor.at(marks, word, np.uint64(1) << (ids & np.uint64(63)))
+                parities = np.bitwise_xor.reduce(marks.reshape(hi - lo, -1, len(_PARITIES)), axis=1)
+                columns += [pa.array(parities[:, k].view(np.int64)) for k in range(len(_PARITIES))]
+                columns.append(pa.ListArray.from_arrays(pa.array(np.arange(hi - lo + 1, dtype=np.int32) * _MARKS), pa.array(marks.view(np.int64))))
                 ranked = (rarity[_cells(ids)].astype(np.uint64) << top) | ids
                 keep = np.where(sizes > 0, sizes - -(-sizes * threshold // 100) + 1, 0)
                 prefixes = [np.zeros(0, np.uint64)]
@@ -90,10 +112,10 @@ def shingle_profiles(docs: DataFrame, id_col: str, text_col: str, threshold: int
                 prefix = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(prefixes).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), pa.array(sizes.astype(np.int64)), *columns, prefix],
-                    ["id", "n", "k1", "k2", *_PARITIES, "prefix"],
+                    ["id", "n", "k1", "k2", *_PARITIES, "marks", "prefix"],
                 )
 
-    schema = "id long, n long, k1 long, k2 long, p0 long, p1 long, p2 long, p3 long, prefix array<long>"
+    schema = "id long, n long, k1 long, k2 long, p0 long, p1 long, p2 long, p3 long, marks array<long>, prefix array<long>"
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(profile, schema)
 
 
@@ -114,6 +136,15 @@ def _differ_little(threshold: int) -> Column:
     return F.col("x.n") + F.col("y.n") - least >= 2 * _needed(threshold)
 
 
+def _close(pairs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
+    """The ``pairs(a, b)`` left by the suffix filter over all parity bits of the two sets."""
+    marks = nodes.select("id", F.struct("n", "marks").alias("set"))
+    left, right = marks.withColumnsRenamed({"id": "a", "set": "x"}), marks.withColumnsRenamed({"id": "b", "set": "y"})
+    bits = F.zip_with("x.marks", "y.marks", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    least = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return pairs.join(left, "a").join(right, "b").where(F.col("x.n") + F.col("y.n") - least >= 2 * _needed(threshold)).select("a", "b")
+
+
 def verified(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     """Those of the distinct ``pairs(a, b)`` whose whole ``texts(node, packed)`` are similar enough.
 
@@ -168,7 +199,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     wanted = shared.select("node").distinct()
     texts = packed_texts(docs, text_col, F.col(id_col).cast("long").alias("node"))
-    links = materialize(verified(pairs, texts, threshold), "links")
+    links = materialize(verified(_close(pairs, nodes, threshold), texts, threshold), "links")
     groups = connected_components(links)
 
     marks = nodes.join(wanted, nodes["id"] == wanted["node"], "left_semi").select(F.col("id").alias("node"), *_PARITIES)
@@ -186,7 +217,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         (F.col("x.h") == F.col("y.h")) & (F.col("x.component") != F.col("y.component")) & once & _may_link(threshold) & _differ_little(threshold),
     )
     pairs = pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
-    more = materialize(verified(pairs, texts, threshold), "links")
+    more = materialize(verified(_close(pairs, nodes, threshold), texts, threshold), "links")
     groups = connected_components(links.unionByName(more))
 
     labels = sets.join(groups, "node", "left").select("k1", "k2", F.coalesce("component", "node").alias("component"))
