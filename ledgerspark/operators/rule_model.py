@@ -111,7 +111,9 @@ def review_rules(proposals: DataFrame, model: Callable[[str], str], guidance: st
         F.lit("review").alias("stage"),
         F.coalesce(unfence(F.col("reply")), F.lit("{}")).alias("_proposal"),
     )
-    asked = inputs.mapInPandas(_ask(model, "_proposal", lambda p: review_prompt(p, guidance)), REPLY_SCHEMA)
+    tasks = proposals.sparkSession.sparkContext.defaultParallelism
+    spread = inputs.repartition(tasks, "batch_id")
+    asked = spread.mapInPandas(_ask(model, "_proposal", lambda p: review_prompt(p, guidance)), REPLY_SCHEMA)
     return materialize(asked, "reviews")
 
 
