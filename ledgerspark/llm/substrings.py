@@ -9,8 +9,8 @@ equal strings have their trigger at the same place.
 * The parse: every phrase is sorted by what follows its trigger, then by its
   whole context.  Phrases whose context occurs again are repeated as a whole.
 * The dictionary: where one continuation has several distinct contexts, the
-  suffixes of those distinct phrases are compared once, however many places
-  hold them, to find the exact position where a repeat begins or ends.
+  strings that start in those distinct phrases are compared once, however many
+  places hold them, to find the exact position where a repeat begins or ends.
 
 Order is only needed up to the length of the strings looked for, so hashes of
 that much text stand for ranks.
@@ -19,10 +19,12 @@ that much text stand for ranks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.packing import packed_texts, unpack
@@ -34,16 +36,12 @@ from ledgerspark.tables import read_table
 ROLLING = 16
 REACH = 128
 
-# A phrase's place packs a tag of the text, the first position, the length and the trigger.
-_TAG_BITS, _START_BITS, _SMALL_BITS = 18, 31, 7
+# Phrases with one continuation that are compared within a task; the strings of larger groups are counted by Spark.
+GROUP = 256
 
-
-def _place(tag: np.ndarray, start: np.ndarray, length: np.ndarray, trigger: np.ndarray) -> np.ndarray:
-    return (((tag << _START_BITS | start) << _SMALL_BITS | (length - 1)) << _SMALL_BITS) | trigger
-
-
-def _start_length(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return place >> (2 * _SMALL_BITS) & ((1 << _START_BITS) - 1), (place >> _SMALL_BITS & 127) + 1
+# The columns that tell texts apart.
+TEXT = ["id", "tag"]
+_TAG_BITS = 18
 
 
 def phrases(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -81,75 +79,77 @@ def phrases(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def _parse(length: int):
+    """Phrases as both hashes and a place, which is the first position times ``REACH`` plus the further positions."""
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tags = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            parts = []
-            for lo, _, data, offsets in blocks(batch.column(2)):
-                owner, start, count, trigger, follows, context = phrases(data, offsets, length)
-                parts.append((owner + lo, _place(tags[owner + lo], start, count, trigger), follows, context))
-            if not parts:
-                continue
-            owner, place, follows, context = (np.concatenate(p) for p in zip(*parts))
-            # Contexts that this batch already holds twice: one row stands for them from here on,
-            # the others only carry their place, under a key of their own.
-            order = np.argsort(context)
-            same = np.zeros(len(order), bool)
-            same[1:] = (context[order][1:] == context[order][:-1]) & (follows[order][1:] == follows[order][:-1])
-            times = np.ones(len(order), np.int32)
-            times[order[np.flatnonzero(same[1:] & ~same[:-1])]] = 2
-            times[order[same]] = 0
-            follows = np.where(times == 0, mix(place.astype(np.uint64) + mix(owner.astype(np.uint64))), follows)
-            columns = [pa.array(follows.view(np.int64)), pa.array(context.view(np.int64)), batch.column(0).take(pa.array(owner)), pa.array(place), pa.array(times)]
-            yield from pa.Table.from_arrays(columns, ["follows", "context", "id", "place", "times"]).to_batches(1 << 16)
+            for lo, _, data, offsets in blocks(batch.column(len(TEXT))):
+                owner, start, count, _, follows, context = phrases(data, offsets, length)
+                columns = [pa.array(follows.view(np.int64)), pa.array(context.view(np.int64)), pa.array(start * REACH + count - 1)]
+                of = pa.array(owner + lo)
+                yield pa.RecordBatch.from_arrays([*columns, *(c.take(of) for c in batch.columns[: len(TEXT)])], ["follows", "context", "place", *TEXT])
 
     return parse
 
 
 def _excerpts(length: int):
+    """The bytes of the asked phrases, as far as a string that starts in one of them reaches."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                text, asked = unpack(batch.column(1)[k].as_py()), batch.column(2)[k].values
-                place = asked.field("place").to_numpy()
-                starts, counts = _start_length(place)
-                pieces = [text[s : s + c + length - 1] for s, c in zip(starts.tolist(), counts.tolist())]
-                ids = pa.array([batch.column(0)[k].as_py()] * len(pieces), pa.int64())
-                yield pa.RecordBatch.from_arrays([asked.field("follows"), ids, asked.field("place"), asked.field("covered"), pa.array(pieces, pa.binary())], ["follows", "id", "place", "covered", "piece"])
+                text, asked = unpack(batch.column(len(TEXT))[k].as_py()), batch.column(len(TEXT) + 1)[k].values
+                pieces = [text[p // REACH : p // REACH + p % REACH + length] for p in asked.field("place").to_pylist()]
+                own = (c.take(pa.array([k] * len(pieces))) for c in batch.columns[: len(TEXT)])
+                columns = [*(asked.field(c) for c in ("follows", "place", "covered", "large")), *own, pa.array(pieces, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["follows", "place", "covered", "large", *TEXT, "piece"])
 
     return cut
 
 
+def _hashes(place: np.ndarray, pieces: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+    """The row, the position in its text and the hash of every string of ``length`` bytes in the pieces."""
+    parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for lo, hi, data, offsets in blocks(pieces):
+        count = place[lo:hi] % REACH + 1
+        row = np.repeat(np.arange(lo, hi), count)
+        inner = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        at = offsets[row - lo] + inner
+        parts.append((row, place[row] // REACH + inner, range_hashes(prefix_hashes(data), at, at + length)))
+    return tuple(np.concatenate(p) for p in zip(*parts))
+
+
+def _strings(length: int):
+    """All strings of the pieces, for a count over the corpus."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, start, strings = _hashes(batch.column("place").to_numpy(), batch.column("piece"), length)
+            follows, *own = (batch.column(c).take(pa.array(row)) for c in ("follows", *TEXT))
+            yield pa.RecordBatch.from_arrays([follows, pa.array(strings.view(np.int64)), pa.array(start), *own], ["follows", "string", "start", *TEXT])
+
+    return hashed
+
+
 def _borders(length: int):
     """Finds repeated strings among the distinct contexts that share a continuation; rows come sorted by it."""
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        keys = rows.column("follows").to_numpy().view(np.uint64)
-        starts, counts = _start_length(rows.column("place").to_numpy())
-        found, row_of = [], []
-        for lo, hi, data, offsets in blocks(rows.column("piece")):
-            sums = prefix_hashes(data)
-            row = np.repeat(np.arange(lo, hi), counts[lo:hi])
-            inner = np.arange(len(row)) - np.repeat(np.cumsum(counts[lo:hi]) - counts[lo:hi], counts[lo:hi])
-            at = offsets[row - lo] + inner
-            found.append(range_hashes(sums, at, at + length) ^ mix(keys[row]))
-            row_of.append(np.stack((row, inner)))
-        strings, (row, inner) = np.concatenate(found), np.concatenate(row_of, axis=1)
+        row, start, strings = _hashes(rows.column("place").to_numpy(), rows.column("piece"), length)
+        strings ^= mix(rows.column("follows").to_numpy().view(np.uint64))[row]
         order = np.argsort(strings)
         equal = strings[order][1:] == strings[order][:-1]
         again = np.zeros(len(order), bool)
         again[order[1:][equal]] = True
         again[order[:-1][equal]] = True
         again &= ~rows.column("covered").to_numpy()[row]
-        row, inner = row[again], inner[again]
+        row, start = row[again], start[again]
         new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (inner[1:] != inner[:-1] + 1)
+        new[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(row)) - 1 if len(first) else first
-        begin = starts[row[first]] + inner[first]
-        tag = rows.column("place").to_numpy()[row[first]] >> (_START_BITS + 2 * _SMALL_BITS)
-        ids = rows.column("id").combine_chunks().take(pa.array(row[first]))
-        return pa.RecordBatch.from_arrays([ids, pa.array(tag), pa.array(begin), pa.array(begin + inner[last] - inner[first] + length)], ["id", "tag", "start", "stop"])
+        own = (rows.column(c).combine_chunks().take(pa.array(row[first])) for c in TEXT)
+        return pa.RecordBatch.from_arrays([*own, pa.array(start[first]), pa.array(start[last] + length)], [*TEXT, "start", "stop"])
 
     def borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -191,7 +191,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _same_text(texts: DataFrame, other: DataFrame) -> Column:
-    return texts["id"].eqNullSafe(other["id"]) & (texts["tag"] == other["tag"])
+    return reduce(and_, (texts[c].eqNullSafe(other[c]) for c in TEXT))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
@@ -207,31 +207,82 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     tag = F.hash(F.col(text_col)).bitwiseAND((1 << _TAG_BITS) - 1).cast("long").alias("tag")
     source = docs.select(F.col(id_col).cast("long").alias("id"), tag, F.col(text_col).alias("text"))
-    found = source.mapInArrow(_parse(length), "follows long, context long, id long, place long, times int")
-    context, follows = Window.partitionBy("follows", "context"), Window.partitionBy("follows")
-    found = (
-        found.withColumn("held", F.sum("times").over(context))
-        .withColumn("nth", F.row_number().over(context.orderBy("id", "place")))
-        .withColumn("several", F.min("context").over(follows) < F.max("context").over(follows))
-        .withColumn("covered", (F.col("times") == 0) | (F.col("held") > 1))
-        .withColumn("ask", F.col("several") & (F.col("nth") == 1))
-        .where("covered OR ask")
-    )
-    found = materialize(found.select(F.when(F.col("ask"), F.col("follows")).alias("follows"), "id", "place", "covered"), "phrases")
+    keys = rows.column("follows").to_numpy()
+            done = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next batch
+            if done:
+                yield compare(rows.slice(0, done).combine_chunks())
+                held = rows.slice(done).combine_chunks().to_batches()
+        if held:
+            yield compare(pa.Table.from_batches(held).combine_chunks())
+
+    return borders
+
+
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kept, spans = [], []
+        for packed, found in zip(batch.column(1), batch.column(2)):
+            text, own, rest, end = unpack(packed.as_py()), [], [], 0
+            if found.is_valid:
+                values = found.values
+                start, stop = values.field("start").to_numpy(), values.field("stop").to_numpy()
+                order = np.argsort(start, kind="stable")
+                start, stop = start[order], np.maximum.accumulate(stop[order])
+                new = np.flatnonzero(np.append(True, start[1:] > stop[:-1]))
+                for a, b in zip(start[new].tolist(), stop[np.append(new[1:], len(stop)) - 1].tolist()):
+                    own.append({"start": a, "stop": b})
+                    rest.append(text[end:a])
+                    end = b
+            kept.append(b"".join((*rest, text[end:])))
+            spans.append(own)
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(spans, kind)], ["id", "kept", "spans"])
 
-    tag_of = F.shiftright("place", _START_BITS + 2 * _SMALL_BITS).alias("tag")
-    packed = packed_texts(source, "text", F.col("id"), F.col("tag"))
-    asked = found.where("follows IS NOT NULL").groupBy("id", tag_of).agg(F.collect_list(F.struct("follows", "place", "covered")).alias("asked"))
-    pieces = packed.join(asked, _same_text(packed, asked)).select(packed["id"], "packed", "asked").mapInArrow(
-        _excerpts(length), "follows long, id long, place long, covered boolean, piece binary"
-    )
-    pieces = pieces.repartition("follows").sortWithinPartitions("follows")
-    borders = pieces.mapInArrow(_borders(length), "id long, tag long, start long, stop long")
 
-    start = F.shiftright("place", 2 * _SMALL_BITS).bitwiseAND((1 << _START_BITS) - 1)
-    count = F.shiftright("place", _SMALL_BITS).bitwiseAND(127) + 1
-    whole = found.where("covered").select("id", tag_of, start.alias("start"), (start + count + length - 1).alias("stop"))
-    spans = whole.unionByName(borders).groupBy("id", "tag").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+def _same_text(texts: DataFrame, other: DataFrame) -> Column:
+    return reduce(and_, (texts[c].eqNullSafe(other[c]) for c in TEXT))
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
+    """``(id_col, kept, spans)`` for every row of ``docs``.
+
+    ``spans`` are the byte ranges of the UTF-8 text covered by a string of
+    ``length`` bytes that also starts anywhere else in the corpus, in the same
+    text included; ranges that overlap or touch are one.  ``kept`` holds the other bytes, which
+    may break a character in two.  Every occurrence goes, the first too.
+    Matches never cross texts.  A null text counts as empty; repeated rows are
+    copies of each other; rows without an id are handled like any other.
+    Further columns are not read.
+    """
+    hashes = F.xxhash64(text_col).alias("text1"), F.xxhash64(F.lit(1), text_col).alias("text2")
+    source = docs.select(F.col(id_col).cast("long").alias("id"), *hashes, F.col(text_col).alias("text"))
+    keys = ", ".join(f"{c} long" for c in TEXT)
+    found = source.mapInArrow(_parse(length), f"follows long, context long, place long, {keys}")
+
+    # What occurs again is counted, then joined to its places. The counts are written first: then both sides of a
+    # join are dealt out for it alone, and Spark can split a key that many places share over several tasks.
+    again = found.groupBy("follows").agg(F.count("*").alias("n"), (F.min("context") < F.max("context")).alias("several"))
+    again = again.where("n > 1").select("follows", "several", (F.col("n") > GROUP).alias("large"))
+    shared = materialize(found.join(materialize(again, "continuations"), "follows"), "shared")
+    phrase = F.xxhash64("place", *TEXT)
+    whole = shared.groupBy("follows", "context").agg(F.count("*").alias("n"), F.min(phrase).alias("chosen")).where("n > 1").drop("n")
+    shared = shared.join(materialize(whole, "contexts"), ["follows", "context"], "left").withColumn("covered", F.col("chosen").isNotNull())
+    shared = materialize(shared.withColumn("ask", F.col("several") & (~F.col("covered") | (F.col("chosen") == phrase))), "phrases")
+
+    packed = packed_texts(source, "text", *map(F.col, TEXT))
+    asked = shared.where("ask").groupBy(*TEXT).agg(F.collect_set(F.struct("follows", "place", "covered", "large")).alias("asked"))
+    pieces = packed.join(asked, _same_text(packed, asked)).select(*(packed[c] for c in TEXT), "packed", "asked")
+    pieces = materialize(pieces.mapInArrow(_excerpts(length), f"follows long, place long, covered boolean, large boolean, {keys}, piece binary"), "pieces")
+    small = pieces.where("NOT large").repartition("follows").sortWithinPartitions("follows")
+    borders = small.mapInArrow(_borders(length), f"{keys}, start long, stop long")
+    large, kind = pieces.where("large"), f"follows long, string long, start long, {keys}"
+    again = large.mapInArrow(_strings(length), kind).groupBy("follows", "string").count().where("count > 1").drop("count")
+    counted = large.where("NOT covered").mapInArrow(_strings(length), kind).join(materialize(again, "strings"), ["follows", "string"])
+    borders = borders.unionByName(counted.select(*TEXT, "start", (F.col("start") + length).alias("stop")))
+
+    start = F.shiftright("place", REACH.bit_length() - 1)
+    whole = shared.where("covered").select(*TEXT, start.alias("start"), (start + F.col("place") % REACH + length).alias("stop"))
+    spans = whole.unionByName(borders).groupBy(*TEXT).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     joined = packed.join(spans, _same_text(packed, spans), "left").select(packed["id"], "packed", "spans")
     schema = "id long, kept binary, spans array<struct<start: long, stop: long>>"
     return joined.mapInArrow(_remove, schema).withColumnRenamed("id", id_col)

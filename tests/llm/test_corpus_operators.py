@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ledgerspark.llm import substrings
 from ledgerspark.llm.bytepair import decoded, encoded, read_ranks
 from ledgerspark.llm.chat import conversation_digests, escape, packed_conversations, parse_turns, unescape, unpacked_conversations
 from ledgerspark.llm.leaks import benchmark_leaks
@@ -106,6 +107,26 @@ def test_repeated_strings_match_a_search_of_every_position(docs, rows, nothing,
     assert without_repeats(nothing).count() == 0
 
 
+def test_surroundings_of_a_common_passage_are_not_held_together(spark, monkeypatch):
+    compared = substrings._borders
+
+    def watched(length):
+        def watch(batches):
+            for batch in batches:
+                assert max(Counter(batch.column("follows").to_pylist()).values(), default=0) <= 256
+                yield batch
+
+        return lambda batches: compared(length)(watch(batches))
+
+    monkeypatch.setattr(substrings, "_borders", watched)
+    rng = random.Random(5)
+    passage = "".join(rng.choices("abcdefgh", k=190))
+    texts = ["".join(rng.choices("abcdefgh", k=300)) + passage + "".join(rng.choices("abcdefgh", k=300)) for _ in range(400)]
+    texts.append(texts[0][250:600])
+    found = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in found.collect() if r["spans"]} == {0: [(250, 600)], 400: [(0, 350)]}
+
+
 def test_later_line_windows_go(spark, nothing):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\ny", "b\nc\nd\ne", "a\nb", None, "", "q\nq\nq\nq\nq", "\n\n\n", "\n\n\n"]
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, n_lines int")
