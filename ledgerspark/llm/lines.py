@@ -10,6 +10,8 @@ stays somewhere.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerspark.tables import read_table
 
 WINDOW = 3
+# The columns that tell texts apart: ids may be missing or shared, so 128 bits of hash stand beside them.
+TEXT = ["id", "text1", "text2"]
 
 
 def _windows(text: Column) -> Column:
@@ -65,13 +69,14 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     others = [c for c in docs.columns if c.lower() not in (text_col.lower(), "n_lines", "n_removed")]
     row = F.struct(*others).alias("row")
-    source = docs.select(row, F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("tag"), F.col(text_col).alias("text"))
-    windows = source.select("id", "tag", F.explode(_windows(F.col("text"))).alias("w")).select("id", "tag", "w.*")
-    place = F.struct("id", "tag", "at")
+    hashes = F.xxhash64(text_col).alias("text1"), F.xxhash64(F.lit(1), text_col).alias("text2")
+    source = docs.select(row, F.col(id_col).cast("long").alias("id"), *hashes, F.col(text_col).alias("text"))
+    windows = source.select(*TEXT, F.explode(_windows(F.col("text"))).alias("w")).select(*TEXT, "w.*")
+    place = F.struct(*TEXT, "at")
     repeated = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     later = windows.join(repeated, ["h1", "h2"]).where(place > F.col("first"))
-    starts = later.groupBy("id", "tag").agg(F.collect_set("at").alias("starts"))
-    same = F.col("d.id").eqNullSafe(F.col("s.id")) & (F.col("d.tag") == F.col("s.tag"))
+    starts = later.groupBy(*TEXT).agg(F.collect_set("at").alias("starts"))
+    same = reduce(and_, (F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in TEXT))
     joined = source.alias("d").join(starts.alias("s"), same, "left").select("d.row", "d.text", "s.starts")
     kinds = [joined.schema["row"], *(StructField(n, k) for n, k in (("text", StringType()), ("n_lines", LongType()), ("n_removed", LongType())))]
     found = joined.mapInArrow(_without, StructType(kinds))

@@ -39,9 +39,8 @@ REACH = 128
 # Phrases with one continuation that are compared within a task; the strings of larger groups are counted by Spark.
 GROUP = 256
 
-# The columns that tell texts apart.
-TEXT = ["id", "tag"]
-_TAG_BITS = 18
+# The columns that tell texts apart: ids may be missing or shared, so 128 bits of hash stand beside them.
+TEXT = ["id", "text1", "text2"]
 
 
 def phrases(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -194,55 +193,6 @@ def _same_text(texts: DataFrame, other: DataFrame) -> Column:
     return reduce(and_, (texts[c].eqNullSafe(other[c]) for c in TEXT))
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
-    """``(id_col, kept, spans)`` for every row of ``docs``.
-
-    ``spans`` are the byte ranges of the UTF-8 text covered by a string of
-    ``length`` bytes that also starts anywhere else in the corpus, in the same
-    text included; ranges that overlap or touch are one.  ``kept`` holds the other bytes, which
-    may break a character in two.  Every occurrence goes, the first too.
-    Matches never cross texts.  A null text counts as empty; repeated rows are
-    copies of each other; rows without an id are handled like any other.
-    Further columns are not read.
-    """
-    tag = F.hash(F.col(text_col)).bitwiseAND((1 << _TAG_BITS) - 1).cast("long").alias("tag")
-    source = docs.select(F.col(id_col).cast("long").alias("id"), tag, F.col(text_col).alias("text"))
-    keys = rows.column("follows").to_numpy()
-            done = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next batch
-            if done:
-                yield compare(rows.slice(0, done).combine_chunks())
-                held = rows.slice(done).combine_chunks().to_batches()
-        if held:
-            yield compare(pa.Table.from_batches(held).combine_chunks())
-
-    return borders
-
-
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, spans = [], []
-        for packed, found in zip(batch.column(1), batch.column(2)):
-            text, own, rest, end = unpack(packed.as_py()), [], [], 0
-            if found.is_valid:
-                values = found.values
-                start, stop = values.field("start").to_numpy(), values.field("stop").to_numpy()
-                order = np.argsort(start, kind="stable")
-                start, stop = start[order], np.maximum.accumulate(stop[order])
-                new = np.flatnonzero(np.append(True, start[1:] > stop[:-1]))
-                for a, b in zip(start[new].tolist(), stop[np.append(new[1:], len(stop)) - 1].tolist()):
-                    own.append({"start": a, "stop": b})
-                    rest.append(text[end:a])
-                    end = b
-            kept.append(b"".join((*rest, text[end:])))
-            spans.append(own)
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(spans, kind)], ["id", "kept", "spans"])
-
-
-def _same_text(texts: DataFrame, other: DataFrame) -> Column:
-    return reduce(and_, (texts[c].eqNullSafe(other[c]) for c in TEXT))
-
-
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
     """``(id_col, kept, spans)`` for every row of ``docs``.
 

@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark.llm import substrings
 from ledgerspark.llm.bytepair import decoded, encoded, read_ranks
@@ -127,6 +128,19 @@ def test_surroundings_of_a_common_passage_are_not_held_together(spark, monkeypat
     assert {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in found.collect() if r["spans"]} == {0: [(250, 600)], 400: [(0, 350)]}
 
 
+def test_texts_with_one_id_and_equal_short_hashes_stay_apart(spark):
+    passage = "\n".join(c * 80 for c in "abc")
+    n = F.col("id").cast("string")
+    other = F.concat_ws("\n", *[F.sha2(F.concat(n, F.lit(k)), 256) for k in "1234"])
+    made = spark.range(200_000).select(F.concat(F.lit(passage + "\n"), n).alias("text"), other.alias("other"))
+    first, second = made.select("text", F.hash("text").alias("h")), made.select("other", F.hash("other").alias("h"))
+    text, other = first.join(second, "h").select("text", "other").first()
+    docs = spark.createDataFrame([(0, passage), (5, text), (5, other)], "doc_id long, text string")
+    number = text.split("\n")[-1]
+    assert {r["text"] for r in without_repeated_lines(docs).collect()} == {passage, number, other}
+    assert {bytes(r["kept"]).decode() for r in without_repeats(docs).collect()} == {"", "\n" + number, other}
+
+
 def test_later_line_windows_go(spark, nothing):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\ny", "b\nc\nd\ne", "a\nb", None, "", "q\nq\nq\nq\nq", "\n\n\n", "\n\n\n"]
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, n_lines int")
