@@ -3,7 +3,7 @@
 Every run of three consecutive lines is hashed.  Where a window occurs more
 than once in the corpus, its first occurrence (by document id, then position)
 stays and the lines that later occurrences cover go; overlapping windows cover
-longer passages.  A line's first occurrence is never removed, so every distinct line
+longer passages.  A shorter text is one window as a whole.  A line's first occurrence is never removed, so every distinct line
 stays somewhere.
 """
 
@@ -31,14 +31,14 @@ def _windows(text: Column) -> Column:
 
     def all_windows(lines: Column) -> Column:
         def one(k: Column) -> Column:
-            parts = [F.element_at(lines, (k + i).cast("int")) for i in range(1, WINDOW + 1)]
-            blank = F.trim(F.concat(*parts)) == ""
-            return F.when(~blank, F.struct(k.cast("int").alias("at"), F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(WINDOW), *parts).alias("h2")))
+            part = F.slice(lines, k + 1, WINDOW)
+            blank = F.trim(F.array_join(part, "")) == ""
+            return F.when(~blank, F.struct(k.alias("at"), F.xxhash64(part).alias("h1"), F.xxhash64(F.size(part), part).alias("h2")))
 
-        return F.transform(F.sequence(F.lit(0), F.size(lines) - WINDOW), one)
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(lines) - WINDOW, F.lit(0))), one)
 
     # The outer transform binds the lines, so that a text is split once and not for every window.
-    lines = F.filter(F.array(F.split(text, "\n", -1)), lambda found: F.size(found) >= WINDOW)
+    lines = F.filter(F.array(F.split(text, "\n", -1)), lambda found: found.isNotNull())
     return F.array_compact(F.flatten(F.transform(lines, all_windows)))
 
 
@@ -49,7 +49,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = text.as_py().split("\n") if text.is_valid else []
             gone = np.zeros(len(lines), bool)
             if starts.is_valid:
-                for k in range(WINDOW):
+                for k in range(min(WINDOW, len(lines))):
                     gone[starts.values.to_numpy() + k] = True
             texts.append("\n".join(line for line, g in zip(lines, gone) if not g) if text.is_valid else None)
             sizes.append(len(lines))
@@ -62,8 +62,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``docs`` without later copies of line windows in ``text_col``, and with ``n_lines`` and ``n_removed``.
 
     Lines end at ``\\n``; ``n_lines`` counts them before the cut.  A null text
-    has no lines and stays null; texts of fewer than three lines are never cut;
-    a window of blank lines doesn't count.  Rows without an id are ordered
+    has no lines and stays null; a text of fewer than three lines is one window,
+    so later copies of it become empty; a window of blank lines doesn't count.  Rows without an id are ordered
     first; rows equal in id and text count as one document and get the same
     result.  Further columns stay as they are, but for ones named like the counts, which are replaced.
     """

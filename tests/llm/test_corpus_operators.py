@@ -152,6 +152,14 @@ def test_later_line_windows_go(spark, nothing):
     assert without_repeated_lines(nothing).count() == 0
 
 
+def test_later_copies_of_short_texts_go(spark):
+    texts = ["a b", "a b", "c\nd", "c\nd", "c", "c\nd\n", "a b\nx\ny", " ", " "]
+    found = without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [(r["text"], r["n_removed"]) for r in found.orderBy("doc_id").collect()] == [
+        ("a b", 0), ("", 1), ("c\nd", 0), ("", 2), ("c", 0), ("c\nd\n", 0), ("a b\nx\ny", 0), (" ", 0), (" ", 0)
+    ]
+
+
 def test_shards_are_full_and_few_rows_move(spark, docs, nothing):
     ids = spark.range(5000).withColumnRenamed("id", "key")
     before, after = ({r["key"]: r["shard"] for r in assign_shards(ids, "key", n, 0.1).collect()} for n in (8, 9))
