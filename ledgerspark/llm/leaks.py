@@ -55,11 +55,13 @@ def tiled_words(text: np.ndarray, pattern: np.ndarray, least: int) -> int:
                 while i + end < len(text) and j + end < len(pattern) and free_text[i + end] and free[j + end] and text[i + end] == pattern[j + end]:
                     end += 1
                 matches.append((-end, i, j))
+        before = free.sum()
         for end, i, j in sorted(matches):
             if free_text[i : i - end].all() and free[j : j - end].all():
                 free_text[i : i - end] = False
                 free[j : j - end] = False
-        if size == least or free.sum() < least:
+        # A match that overlaps a marked one may still have a free part, so the last length is repeated.
+        if free.sum() < least or (size == least and free.sum() == before):
             return int((~free).sum())
         size = max(least, size // 2)
 

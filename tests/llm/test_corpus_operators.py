@@ -232,6 +232,14 @@ def test_reordered_benchmark_texts_are_found(spark, docs, nothing):
     assert benchmark_leaks(nothing, benchmark).count() == benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_free_parts_of_overlapping_quotes_count(spark):
+    words = [f"w{k}" for k in range(20)]
+    quotes = " ".join(words[6:15] + ["x"] + words[:8] + ["y"] + words[15:])
+    docs = spark.createDataFrame([(1, quotes)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    assert [tuple(r) for r in benchmark_leaks(docs, benchmark).collect()] == [(1, 7, 1.0)]
+
+
 def test_conversations_come_back_from_packs(spark):
     # Made-up turns, some of which imitate the marks of the format.
     said = [("system", "Be brief."), ("user", r"<|end|>\| a|"), ("assistant", "<|assistant|>ok\\"), ("user", None), ("assistant", "second")]
