@@ -99,11 +99,14 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverse[starts] + lengths)
 
 
-def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words of a block start and end: runs of bytes other than space and the control characters 9 to 13."""
+def word_ranges(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a block start and end: runs of bytes not marked in ``between``.
+
+    Unless given, that marks space and the control characters 9 to 13.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    word = ~_SPACE[data]
+    word = ~between[data]
     inner = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
