@@ -12,7 +12,7 @@ import base64
 import hashlib
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.idcache import IdCache, flat, take
+from ledgerspark.llm.idcache import flat, take, worker_cache
 from ledgerspark.llm.textarrays import blocks, mix, prefix_hashes, range_hashes
 from ledgerspark.tables import read_table
 
@@ -175,13 +175,13 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Encoder:
-    """Encodes blocks of texts; holds the vocabulary and the ids of pre-tokens outside it."""
+    """Encodes blocks of texts; a worker's tasks share the ids of pre-tokens outside the vocabulary."""
 
     def __init__(self, tokens: list[bytes]):
         data, offsets = flat(tokens)
         self.tokens, self.hash = tokens, PerfectHash(range_hashes(prefix_hashes(data), offsets[:-1], offsets[1:]))
         self.ranks: dict[bytes, int] = {}
-        self.merged = IdCache()
+        self.vocabulary = hashlib.sha256(data.tobytes() + offsets.tobytes()).hexdigest()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, and where each text's ids start."""
@@ -201,7 +201,7 @@ class Encoder:
             ranges = zip(starts[pieces].tolist(), ends[pieces].tolist())
             return [np.array(merge_bytes(raw[s:e], self.ranks), np.int32).tobytes() for s, e in ranges]
 
-        merged, merged_at = self.merged.ids(distinct, merge)
+        merged, merged_at = worker_cache(self.vocabulary).ids(distinct, merge)
         # One table of id ranges: each token of the vocabulary, then the merged pre-tokens.
         size = len(self.tokens)
         ids[missing] = size + place
@@ -210,36 +210,49 @@ class Encoder:
         return found, at[np.searchsorted(starts, offsets)]
 
 
-def encoded(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, ids)`` for every row: the token ids of the whole text; none for a null or empty text.
+Batches = Iterator[pa.RecordBatch]
 
-    Strings that name special tokens are ordinary text.  Repeated rows and rows
-    without an id are encoded like any other; further columns are not read.
-    """
+
+def _encode(tokens: list[bytes]) -> Callable[[Batches], Batches]:
+    """Turns batches of ids and texts into ids and token ids."""
     encoder = Encoder(tokens)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for batch in batches:
             for lo, hi, data, offsets in blocks(batch.column(1)):
                 ids, bounds = encoder.encode(data, offsets)
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), lists], ["id", "ids"])
 
-    source = docs.select(F.col(id_col).cast("long"), text_col)
-    return source.mapInArrow(encode, "id long, ids array<int>").withColumnRenamed("id", id_col)
+    return encode
 
 
-def decoded(frame: DataFrame, tokens: list[bytes], id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """``(id_col, ids_col, text)`` with the bytes that each row's ids stand for; null ids give no bytes."""
+def _decode(tokens: list[bytes]) -> Callable[[Batches], Batches]:
+    """Adds the bytes that the token ids stand for."""
     data, offsets = flat(tokens)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         for batch in batches:
             texts = [take(data, offsets, x.values.to_numpy())[0].tobytes() if x.is_valid and len(x) else b"" for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["id", "ids", "text"])
 
+    return decode
+
+
+def encoded(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id_col, ids)`` for every row: the token ids of the whole text; none for a null or empty text.
+
+    Strings that name special tokens are ordinary text.  Repeated rows and rows
+    without an id are encoded like any other; further columns are not read.
+    """
+    source = docs.select(F.col(id_col).cast("long"), text_col)
+    return source.mapInArrow(_encode(tokens), "id long, ids array<int>").withColumnRenamed("id", id_col)
+
+
+def decoded(frame: DataFrame, tokens: list[bytes], id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """``(id_col, ids_col, text)`` with the bytes that each row's ids stand for; null ids give no bytes."""
     source = frame.select(F.col(id_col).cast("long"), ids_col)
-    return source.mapInArrow(decode, "id long, ids array<int>, text binary").withColumnsRenamed({"id": id_col, "ids": ids_col})
+    return source.mapInArrow(_decode(tokens), "id long, ids array<int>, text binary").withColumnsRenamed({"id": id_col, "ids": ids_col})
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,5 +266,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def encode_round_trip(spark, sf_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     tokens = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    texts = decoded(encoded(read_table(spark, sf_dir, "documents"), tokens), tokens)
-    return texts.mapInArrow(_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    encode, decode = _encode(tokens), _decode(tokens)
+    # One Python worker does all three steps; a step of its own would need another one.
+    source = read_table(spark, sf_dir, "documents").select(F.col("doc_id").cast("long"), "text")
+    return source.mapInArrow(lambda batches: _digests(decode(encode(batches))), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

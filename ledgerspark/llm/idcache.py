@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
 # Strings whose ids a Python worker keeps, and how many it gathers before sorting them in.
-KEPT, RECENT = 2_000_000, 100_000
+KEPT, RECENT = 400_000, 50_000
 
 
 def flat(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,3 +65,9 @@ class IdCache:
         order = np.argsort(keys)
         self.values, self.offsets = take(values, np.concatenate(([0], np.cumsum(sizes))), order)
         self.keys, self.recent = keys[order], {}
+
+
+@lru_cache(maxsize=1)
+def worker_cache(vocabulary: str) -> IdCache:
+    """The memory that the tasks of one Python worker share while they use the same vocabulary."""
+    return IdCache()
