@@ -12,9 +12,11 @@ row is one segment: a run of whole documents with their ids as one code.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.idcache import IdCache, take
+from ledgerspark.llm.idcache import take, worker_cache
 from ledgerspark.llm.packing import packed_texts, unpack
 from ledgerspark.llm.textarrays import blocks, prefix_hashes, range_hashes, word_ranges
 from ledgerspark.session import fresh_dir
@@ -104,11 +106,23 @@ class AddressableIds:
         return ids
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(definition: str):
+    """The tokenizer that the tasks of one Python worker share."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
 class WordTokenizer:
-    """Encodes texts with a tokenizer that never joins characters over white space, each distinct word once."""
+    """Encodes texts with a tokenizer that never joins characters over white space.
+
+    Each distinct word goes through the tokenizer once in a worker process, not once in every task.
+    """
 
     def __init__(self, definition: str):
-        self.definition, self.tokenizer, self.known = definition, None, IdCache()
+        self.definition, self.tokenizer = definition, None
+        self.vocabulary = hashlib.sha256(definition.encode()).hexdigest()
 
     def __getstate__(self):
         return self.definition
@@ -133,9 +147,7 @@ class WordTokenizer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, and the offsets of each text's ids."""
-        from tokenizers import Tokenizer
-
-        self.tokenizer = self.tokenizer or Tokenizer.from_str(self.definition)
+        self.tokenizer = self.tokenizer or _worker_tokenizer(self.definition)
         starts, ends = word_ranges(data, offsets)
         # The tokenizer also cuts between a letter and a mark behind it, so "word." needs no entry of its own.
         cuts = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1 if len(data) else starts
@@ -149,7 +161,7 @@ class WordTokenizer:
             ranges = zip(starts[one[which]].tolist(), ends[one[which]].tolist())
             return self._encode_words([raw[s:e].decode("utf-8", "replace") for s, e in ranges])
 
-        values, value_at = self.known.ids(distinct, encode_new)
+        values, value_at = worker_cache(self.vocabulary).ids(distinct, encode_new)
         ids, at = take(values, value_at, place)
         return ids, at[np.searchsorted(starts, offsets)]
 
