@@ -2,68 +2,75 @@
 
 A document and a benchmark text are compared when they share a seed of a few
 consecutive words.  Tiling then marks their longest common passages, longest
-first and without overlap, which a running Karp-Rabin search finds: it looks up
-hashes of all unmarked word runs of one length, and shortens the length step by
-step.  The marked share of the benchmark text decides, so a text that is
+first and without overlap.  A running Karp-Rabin search finds the longest
+length at which both still share an unmarked word run, by hashes of all such
+runs.  The marked share of the benchmark text decides, so a text that is
 quoted in another order is still caught.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.textarrays import SHINGLE_WORDS, blocks, gram_hashes, word_hashes
+from ledgerspark.llm.textarrays import SHINGLE_WORDS, blocks, gram_hashes, mix, powers, range_hashes, word_hashes
 from ledgerspark.tables import read_table
 
 # Benchmark text that goes to every task at once; a larger benchmark takes several passes.
 BENCHMARK_BYTES = 16 << 20
 
 
-def _runs(free: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the runs of ``size`` words that hold no marked one."""
-    if len(words) < size:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    marked = np.concatenate(([0], np.cumsum(~free)))
-    starts = np.flatnonzero(marked[size:] == marked[:-size])
-    return starts, gram_hashes(words, size)[starts]
-
-
 def tiled_words(text: np.ndarray, pattern: np.ndarray, least: int) -> int:
     """Words of ``pattern`` that common passages of at least ``least`` words with ``text`` cover.
 
-    Both are arrays of word hashes.  Passages are marked greedily, longest first.
+    Both are arrays of word hashes.  Passages are marked greedily, longest
+    first, of equally long ones the first in ``text``, then in ``pattern``.
+    Every length costs a few passes over both, however often words repeat.
     """
-    free_text, free = np.ones(len(text), bool), np.ones(len(pattern), bool)
-    size = max(least, min(len(pattern), len(text)))
-    while True:
-        text_starts, text_keys = _runs(free_text, text, size)
-        starts, keys = _runs(free, pattern, size)
-        shared = np.isin(text_keys, keys)
-        places = defaultdict(list)
-        for key, start in zip(keys.tolist(), starts.tolist()):
+    sides = text, pattern
+    free = [np.ones(len(words), bool) for words in sides]
+    sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(words) * powers(len(words) + 1)[0][:-1]))) for words in sides]
+
+    def runs(side: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the runs of ``size`` words that hold no marked one."""
+        marked = np.concatenate(([0], np.cumsum(~free[side])))
+        starts = np.flatnonzero(marked[size:] == marked[:-size])
+        return starts, range_hashes(sums[side], starts, starts + size)
+
+    longest = min(len(text), len(pattern))
+    while longest >= least:
+        # A shared run of some length holds shared runs of every smaller one.
+        size = least - 1
+        while size < longest:
+            middle = (size + longest + 1) // 2
+            if np.isin(runs(1, middle)[1], runs(0, middle)[1]).any():
+                size = middle
+            else:
+                longest = middle - 1
+        if size < least:
+            break
+        places = defaultdict(deque)
+        for start, key in zip(*(x.tolist() for x in runs(1, size))):
             places[key].append(start)
-        matches = []
-        for key, i in zip(text_keys[shared].tolist(), text_starts[shared].tolist()):
-            for j in places[key]:
-                end = size
-                while i + end < len(text) and j + end < len(pattern) and free_text[i + end] and free[j + end] and text[i + end] == pattern[j + end]:
-                    end += 1
-                matches.append((-end, i, j))
-        before = free.sum()
-        for end, i, j in sorted(matches):
-            if free_text[i : i - end].all() and free[j : j - end].all():
-                free_text[i : i - end] = False
-                free[j : j - end] = False
-        # A match that overlaps a marked one may still have a free part, so the last length is repeated.
-        if free.sum() < least or (size == least and free.sum() == before):
-            return int((~free).sum())
-        size = max(least, size // 2)
+        starts, keys = runs(0, size)
+        shared = np.isin(keys, np.fromiter(places, np.uint64, len(places)))
+        for i, key in zip(starts[shared].tolist(), keys[shared].tolist()):
+            if not free[0][i : i + size].all():
+                continue
+            while places[key]:
+                j = places[key].popleft()
+                if free[1][j : j + size].all():
+                    free[0][i : i + size] = False
+                    free[1][j : j + size] = False
+                    break
+        longest = size - 1
+    return int((~free[1]).sum())
 
 
 def _search(patterns: list[tuple[int, np.ndarray]], seed_words: int, threshold: float):
@@ -78,33 +85,44 @@ def _search(patterns: list[tuple[int, np.ndarray]], seed_words: int, threshold:
         order = np.argsort(keys, kind="stable")
         tables[size] = keys[order], numbers[order]
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, items, shares = [], [], []
-            for lo, _, data, offsets in blocks(batch.column(1)):
-                words, owner = word_hashes(data, offsets)
-                for size, (keys, numbers) in tables.items():
-                    grams = gram_hashes(words, size)
-                    place = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-                    at = np.flatnonzero((keys[place] == grams) & (owner[: len(grams)] == owner[size - 1 :]))
-                    for k in np.split(at, np.flatnonzero(np.diff(owner[at])) + 1) if len(at) else []:
-                        # Only words under a seed can be tiled; a gap keeps passages apart.
-                        under = np.unique(k[:, None] + np.arange(size))
-                        gaps = np.flatnonzero(np.diff(under) > 1) + 1
-                        near = np.insert(words[under], gaps, np.arange(1, len(gaps) + 1, dtype=np.uint64))
-                        ends = np.searchsorted(keys, grams[k], side="right")
-                        for number in np.unique(np.concatenate([numbers[p:e] for p, e in set(zip(place[k].tolist(), ends.tolist()))])).tolist():
-                            item, pattern = patterns[number]
-                            share = tiled_words(near, pattern, size) / len(pattern)
-                            if share >= threshold:
-                                rows.append(lo + int(owner[k[0]]))
-                                items.append(item)
-                                shares.append(share)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()), pa.array(shares, pa.float64())], ["id", "item", "coverage"])
+    def search(texts: pa.Array) -> tuple[list[int], list[int], list[float]]:
+        rows, items, shares = [], [], []
+        for lo, _, data, offsets in blocks(texts):
+            words, owner = word_hashes(data, offsets)
+            for size, (keys, numbers) in tables.items():
+                grams = gram_hashes(words, size)
+                place = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
+                at = np.flatnonzero((keys[place] == grams) & (owner[: len(grams)] == owner[size - 1 :]))
+                for k in np.split(at, np.flatnonzero(np.diff(owner[at])) + 1) if len(at) else []:
+                    # Only words under a seed can be tiled; a gap keeps passages apart.
+                    under = np.unique(k[:, None] + np.arange(size))
+                    gaps = np.flatnonzero(np.diff(under) > 1) + 1
+                    near = np.insert(words[under], gaps, np.arange(1, len(gaps) + 1, dtype=np.uint64))
+                    ends = np.searchsorted(keys, grams[k], side="right")
+                    for number in np.unique(np.concatenate([numbers[p:e] for p, e in set(zip(place[k].tolist(), ends.tolist()))])).tolist():
+                        item, pattern = patterns[number]
+                        share = tiled_words(near, pattern, size) / len(pattern)
+                        if share >= threshold:
+                            rows.append(lo + int(owner[k[0]]))
+                            items.append(item)
+                            shares.append(share)
+        return rows, items, shares
 
     return search
 
 
+def _searches(benchmark: DataFrame, item_col: str, text_col: str, seed_words: int, threshold: float) -> Iterator[Callable]:
+    """One search for each block of the benchmark, which are of a bounded size."""
+    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // BENCHMARK_BYTES
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()  # about BENCHMARK_BYTES
+        texts = [(r["item"], np.frombuffer(r["text"].encode(), np.uint8)) for r in rows]
+        patterns = [(item, word_hashes(data, np.array([0, len(data)]))[0]) for item, data in texts]
+        yield _search([p for p in patterns if len(p[1])], seed_words, threshold)
+
+
 def benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -122,22 +140,47 @@ def benchmark_leaks(
     nothing.  Repeated rows of either table repeat their matches, with a null
     id where they have none.  The benchmark is read in blocks of a bounded size.
     """
-    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("text IS NOT NULL")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // BENCHMARK_BYTES
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    schema = "id long, item long, coverage double"
-    found = None
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()  # about BENCHMARK_BYTES
-        texts = [(r["item"], np.frombuffer(r["text"].encode(), np.uint8)) for r in rows]
-        patterns = [(item, word_hashes(data, np.array([0, len(data)]))[0]) for item, data in texts]
-        search = _search([p for p in patterns if len(p[1])], seed_words, threshold)
-        matches = source.mapInArrow(search, schema)
-        found = matches if found is None else found.unionByName(matches)
+
+    def matches(search: Callable) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows, items, shares = search(batch.column(1))
+                columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()), pa.array(shares, pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "item", "coverage"])
+
+        return source.mapInArrow(run, "id long, item long, coverage double")
+
+    found = reduce(DataFrame.unionByName, map(matches, _searches(benchmark, item_col, item_text_col, seed_words, threshold)))
     return found.withColumnsRenamed({"id": id_col, "item": item_col})
 
 
+def without_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    seed_words: int = SHINGLE_WORDS,
+    threshold: float = 0.8,
+) -> DataFrame:
+    """The rows of ``docs`` that ``benchmark_leaks`` finds nothing in, whatever their ids."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+
+    def clean(search: Callable) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = np.ones(batch.num_rows, bool)
+                keep[search(batch.column(1))[0]] = False
+                yield batch.filter(pa.array(keep))
+
+        return run
+
+    for search in _searches(benchmark, item_col, item_text_col, seed_words, threshold):
+        rows = rows.mapInArrow(clean(search), rows.schema)
+    return rows.select("row.*")
+
+
 def leaked_documents(spark, sf_dir: str) -> DataFrame:
     """Documents that hold benchmark texts, with the share of each text they cover."""
     return benchmark_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

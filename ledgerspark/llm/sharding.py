@@ -84,10 +84,11 @@ def assign_shards(
     def arc(at: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(positions, at) % len(positions))
 
-    rows = frame.select(*names).withColumn("_at", F.pmod(F.xxhash64(F.col(key_col)), F.lit(_RING)))
+    # The caller's columns travel in one struct, so their names cannot clash with those used here.
+    rows = frame.select(F.struct(*names).alias("row"), F.pmod(F.xxhash64(F.col(key_col)), F.lit(_RING)).alias("_at"))
     rows = materialize(rows.withColumn("_arc", arc("_at")), "ring")
     # Rows of an arc are numbered in parts, so that a frequent key is not one task's work.
-    part = F.pmod(F.xxhash64(*names), F.lit(64)).cast("int")
+    part = F.pmod(F.xxhash64("row"), F.lit(64)).cast("int")
     rows = rows.withColumn("_part", part)
     sizes = sorted(map(tuple, rows.groupBy("_arc", "_part").count().collect()))  # 64 for each point at most
     counts, before = [0] * len(points), []
@@ -102,11 +103,11 @@ def assign_shards(
     offsets = spark.createDataFrame(before or [(0, 0, 0)], "_arc int, _part int, _before long")
     routes = spark.createDataFrame(plan or [(0, 0, 0, 0, 0)], "_arc int, _first long, _end long, shard int, _slot long")
     routes = routes.groupBy("_arc").agg(F.collect_list(F.struct("_first", "_end", "shard", "_slot")).alias("_routes"))
-    rank = F.row_number().over(Window.partitionBy("_arc", "_part").orderBy("_at", *[F.xxhash64(*names)])) - 1
+    rank = F.row_number().over(Window.partitionBy("_arc", "_part").orderBy("_at", F.xxhash64("row"))) - 1
     ranked = rows.withColumn("_rank", rank).join(F.broadcast(offsets), ["_arc", "_part"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
     route = F.element_at(F.filter("_routes", lambda r: (r["_first"] <= F.col("_rank")) & (F.col("_rank") < r["_end"])), 1)
     placed = ranked.join(F.broadcast(routes), "_arc").withColumn("_route", route)
-    return placed.select(*names, F.col("_route.shard").alias("shard"), (F.col("_route._slot") + F.col("_rank") - F.col("_route._first")).alias("slot"))
+    return placed.select("row.*", F.col("_route.shard").alias("shard"), (F.col("_route._slot") + F.col("_rank") - F.col("_route._first")).alias("slot"))
 
 
 def sharded_documents(spark, sf_dir: str, shards: int = 16) -> DataFrame:

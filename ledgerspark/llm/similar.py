@@ -146,7 +146,7 @@ def _close(pairs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
-    """Those of the distinct ``pairs(a, b)`` whose whole ``texts(node, packed)`` are similar enough.
+    """Those of the distinct, stored ``pairs(a, b)`` whose whole ``texts(node, packed)`` are similar enough.
 
     The texts that take part are set aside first, so that the others move once.
     """
@@ -163,7 +163,6 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
                 keep[k] = 100 * both >= threshold * (len(x) + len(y) - both)
             yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(keep)) for c in (0, 1)], ["a", "b"])
 
-    pairs = materialize(pairs, "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = materialize(texts.join(nodes, "node", "left_semi"), "pair-texts")
     left = texts.select(F.col("node").alias("a"), F.col("packed").alias("text_a"))
@@ -199,7 +198,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     wanted = shared.select("node").distinct()
     texts = packed_texts(docs, text_col, F.col(id_col).cast("long").alias("node"))
-    links = materialize(verified(_close(pairs, nodes, threshold), texts, threshold), "links")
+    tried = materialize(_close(pairs, nodes, threshold), "pairs")
+    links = materialize(verified(tried, texts, threshold), "links")
     groups = connected_components(links)
 
     marks = nodes.join(wanted, nodes["id"] == wanted["node"], "left_semi").select(F.col("id").alias("node"), *_PARITIES)
@@ -217,7 +217,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         (F.col("x.h") == F.col("y.h")) & (F.col("x.component") != F.col("y.component")) & once & _may_link(threshold) & _differ_little(threshold),
     )
     pairs = pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
-    more = materialize(verified(_close(pairs, nodes, threshold), texts, threshold), "links")
+    # Pairs that the first pass found too different are not compared again.
+    pairs = materialize(_close(pairs.join(tried, ["a", "b"], "left_anti"), nodes, threshold), "pairs")
+    more = materialize(verified(pairs, texts, threshold), "links")
     groups = connected_components(links.unionByName(more))
 
     labels = sets.join(groups, "node", "left").select("k1", "k2", F.coalesce("component", "node").alias("component"))
