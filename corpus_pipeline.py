@@ -13,23 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.bytepair import encoded, read_ranks
-from ledgerspark.llm.leaks import benchmark_leaks
+from ledgerspark.llm.leaks import without_leaks
 from ledgerspark.llm.lines import without_repeated_lines
 from ledgerspark.llm.similar import one_per_group
-from ledgerspark.llm.toxicity import scored_documents
+from ledgerspark.llm.toxicity import without_toxic
 from ledgerspark.session import materialize
 from ledgerspark.tables import read_table
 
 
-def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``found``; rows without an id stay."""
-    ids = found.select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(ids, docs["doc_id"] == ids["_found"], "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the classifier chain finds toxic."""
-    return _without(docs, scored_documents(docs, read_table(spark, sf_dir, "labels")).where("toxic"))
+    return without_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that contain a benchmark text."""
-    return _without(docs, benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
