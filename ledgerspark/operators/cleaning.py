@@ -18,6 +18,7 @@ from ledgerspark.functions import (
 )
 from ledgerspark.operators.ordering import BLOCK_SIZE, carry_forward
 from ledgerspark.schemas import BILL_FIELDS
+from ledgerspark.session import materialize
 
 RECORD_KEY = ["source_file", "record_no"]
 
@@ -79,7 +80,7 @@ def carry_directions(records: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     )
 
 
-def checked_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
+def checked_records(records: DataFrame, dedupe: bool = True, carry: bool = False) -> DataFrame:
     """Every distinct record with its typed values and ``reason``: 'blank' for
     blank records, the first failing check for rejected ones, NULL when valid.
     Staging this once lets the clean rows, the quarantine and the per-file
@@ -87,6 +88,9 @@ def checked_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
 
     With ``dedupe`` records read twice are kept once; a stream leaves that to
     its stateful step instead, since an unbounded dedupe would keep every key.
+    With ``carry`` an unknown direction text inherits the direction of the
+    nearest earlier known one of its file, and rejects a record only where
+    there is none.
     """
     short = F.lit(False)
     for f in BILL_FIELDS:
@@ -96,32 +100,34 @@ def checked_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     narrow = records.select(*RECORD_KEY, *used, short.alias("_short"))
     base = distinct_records(narrow) if dedupe else narrow
     typed = base.select(
-        "*",
+        *RECORD_KEY,
+        "trade_type",
+        "counterparty",
+        "payment_method",
+        "status",
         trade_time_from_text("trade_time").alias("_time"),
         amount_from_text("amount_text").alias("_amount"),
         direction_from_text("direction_text").alias("_direction"),
+        "_short",
+        is_blank(F.col("trade_time")).alias("_blank"),
+        (F.col("order_id") == F.lit("")).alias("_no_order"),
+        order_hash("order_id").alias("_hash"),
+        F.when(F.col("order_id").isNotNull(), order_hash("order_id", null_as_empty=False)).alias("_masked"),
     )
+    if carry:
+        # Blank records take no part; each file's order needs several passes, so the masked rows are staged.
+        known = materialize(typed.withColumn("_known", F.when(~F.col("_blank"), F.col("_direction"))), "typed")
+        typed = carry_forward(known, "source_file", "record_no", "_known", "_carried").withColumn("_direction", F.col("_carried").cast("tinyint"))
     reason = (
-        F.when(is_blank(F.col("trade_time")), F.lit("blank"))
+        F.when(F.col("_blank"), F.lit("blank"))
         .when(F.col("_short"), F.lit("short"))
         .when(F.col("_time").isNull(), F.lit("bad_time"))
         .when(F.col("_amount").isNull(), F.lit("bad_amount"))
         .when(F.col("_direction").isNull(), F.lit("bad_direction"))
-        .when(F.col("order_id") == F.lit(""), F.lit("empty_order_id"))
-    )
-    return typed.select(
-        *RECORD_KEY,
-        "trade_type",
-        "counterparty",
-        "payment_method",
-        "status",
-        "_time",
-        "_amount",
-        "_direction",
-        reason.alias("reason"),
-        order_hash("order_id").alias("_hash"),
-        F.when(F.col("order_id").isNotNull(), order_hash("order_id", null_as_empty=False)).alias("_masked"),
+        .when(F.col("_no_order"), F.lit("empty_order_id"))
     )
+    values = ["trade_type", "counterparty", "payment_method", "status", "_time", "_amount", "_direction"]
+    return typed.select(*RECORD_KEY, *values, reason.alias("reason"), "_hash", "_masked")
 
 
 def clean_from_checked(checked: DataFrame) -> DataFrame:

@@ -179,17 +179,24 @@ def _batch(spark: SparkSession, root: str) -> W.BatchLoad:
     return T.load_batch(_records(spark, root), _initial_star(spark, root), _rules(spark, root), _replies(spark, root))
 
 
+def _prepared(spark: SparkSession, root: str) -> W.PreparedBatch:
+    """The half of the load that reads no facts."""
+    tables = read_categories(spark, root), read_merchants(spark, root)
+    return T.prepare_batch(_records(spark, root), *tables, _rules(spark, root), _replies(spark, root))
+
+
 def upsert_categories(spark: SparkSession, root: str) -> DataFrame:
-    return _batch(spark, root).categories
+    return _prepared(spark, root).categories
 
 
 def upsert_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """The merchant table with the batch's new merchants, written and read back."""
     clean = P.clean_bill_records(_records(spark, root))
-    return W.upsert_merchants(read_merchants(spark, root), clean)
+    return materialize(W.upsert_merchants(read_merchants(spark, root), clean), "merchants")
 
 
 def resolve_fact_keys(spark: SparkSession, root: str) -> DataFrame:
-    return _batch(spark, root).resolved.select(
+    return _prepared(spark, root).resolved.select(
         "source_file", "record_no", "trans_hash", "peer_id", "category_id"
     )
 
@@ -207,7 +214,8 @@ def insert_new_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_merchant_categories(spark: SparkSession, root: str) -> DataFrame:
-    return _batch(spark, root).merchants_assigned
+    batch = _prepared(spark, root)
+    return W.assign_merchant_categories(batch.merchants, batch.resolved)
 
 
 def assign_fact_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +226,7 @@ def bill_load_stats(spark: SparkSession, root: str) -> DataFrame:
     return _batch(spark, root).stats
 
 
-def ingest_bills(spark: SparkSession, root: str) -> DataFrame:
+def _ingested(spark: SparkSession, root: str, **options: bool) -> DataFrame:
     """Load all bill records into a new store seeded from the stored tables;
     return the fact table read back from the committed version."""
     out = fresh_dir(spark, "star")
@@ -231,10 +239,20 @@ def ingest_bills(spark: SparkSession, root: str) -> DataFrame:
         initial=_initial_star(spark, root),
         rejects_path=f"{out}/_rejects",
         stats_path=f"{out}/_load_stats",
+        **options,
     )
     return store.read().facts
 
 
+def ingest_bills(spark: SparkSession, root: str) -> DataFrame:
+    return _ingested(spark, root)
+
+
+def ingest_bills_with_details(spark: SparkSession, root: str) -> DataFrame:
+    """The load that lets unknown directions inherit the one before, and keeps product and note texts."""
+    return _ingested(spark, root, carry=True, details=True)
+
+
 # Overrides, reclassification and quality -----------------------------------------
 
 
