@@ -23,23 +23,24 @@ def override_merchant_categories(
     merchants: DataFrame, facts: DataFrame, overrides: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Merchants matched by name (merchant collation) and facts matched by peer_id
-    take the category of the last matching fix; the two matches are independent."""
+    take the category of the last matching fix, or lose theirs if it names none;
+    the two matches are independent."""
     by_name = overrides.groupBy(merchant_key("original_name").alias("_key")).agg(
-        F.max_by("category_id", "fix_no").alias("_fix")
+        F.max_by(F.struct("category_id"), "fix_no").alias("_fix")
     )
-    by_peer = overrides.groupBy("peer_id").agg(F.max_by("category_id", "fix_no").alias("_fix"))
+    by_peer = overrides.groupBy("peer_id").agg(F.max_by(F.struct("category_id"), "fix_no").alias("_fix"))
     fixed_merchants = (
         merchants.withColumn("_key", merchant_key("original_name"))
         .join(broadcast_if_small(by_name), "_key", "left")
         .withColumn(
-            "category_id", F.when(F.col("_fix").isNotNull(), F.col("_fix")).otherwise(F.col("category_id"))
+            "category_id", F.when(F.col("_fix").isNotNull(), F.col("_fix.category_id")).otherwise(F.col("category_id"))
         )
         .select(*MERCHANT_COLUMNS)
     )
     fixed_facts = (
         facts.join(broadcast_if_small(by_peer), "peer_id", "left")
         .withColumn(
-            "category_id", F.when(F.col("_fix").isNotNull(), F.col("_fix")).otherwise(F.col("category_id"))
+            "category_id", F.when(F.col("_fix").isNotNull(), F.col("_fix.category_id")).otherwise(F.col("category_id"))
         )
         .select(*FACT_COLUMNS)
     )

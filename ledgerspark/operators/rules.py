@@ -54,9 +54,11 @@ def parse_rule_replies(replies: DataFrame) -> DataFrame:
     """Each reply unwrapped, with ``ok`` (one complete JSON object) and its keys in order."""
     body = unfence(F.col("reply"))
     parsed = replies.select("reply_id", "batch_id", "stage", body.alias("body"))
-    # The parser stops after the first value; inside brackets, whatever follows it shows.
-    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    # The parser stops after the first value.  So the body is followed by its own
+    # hash in a list: only behind one complete value is that the second element.
+    mark = F.sha2("body", 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), mark, F.lit('"]')))
+    alone = F.try_variant_get(listed, "$[1]", "string") == mark
     is_object = F.coalesce(
         F.schema_of_variant(F.try_parse_json("body")).startswith("OBJECT") & alone, F.lit(False)
     )
@@ -76,20 +78,22 @@ def candidate_occurrences(parsed: DataFrame, stage: str = "review") -> DataFrame
     ok = parsed.where((F.col("stage") == stage) & F.col("ok"))
     entries = ok.select(
         "reply_id",
+        "batch_id",
         F.from_json("body", "map<string,string>").alias("_map"),
         F.posexplode("categories").alias("entry_pos", "main_cat"),
     ).where(F.col("main_cat").isin(LABELS))
     values = entries.select(
-        "reply_id", "entry_pos", "main_cat", F.try_parse_json(F.col("_map")[F.col("main_cat")]).alias("_v")
+        "reply_id", "batch_id", "entry_pos", "main_cat", F.try_parse_json(F.col("_map")[F.col("main_cat")]).alias("_v")
     ).where(F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
     elements = values.select(
         "reply_id",
+        "batch_id",
         "entry_pos",
         "main_cat",
         F.posexplode(F.expr("try_variant_get(_v, '$.keywords', 'array<variant>')")).alias("elem_pos", "_e"),
     )
     return elements.where(F.schema_of_variant("_e") == "STRING").select(
-        "reply_id", "entry_pos", "elem_pos", "main_cat", ustrip(F.col("_e").cast("string")).alias("keyword")
+        "reply_id", "batch_id", "entry_pos", "elem_pos", "main_cat", ustrip(F.col("_e").cast("string")).alias("keyword")
     )
 
 
@@ -109,6 +113,26 @@ def normalize_candidates(parsed: DataFrame, stage: str = "review") -> DataFrame:
     )
 
 
+def review_changes(parsed: DataFrame) -> DataFrame:
+    """``(batch_id, main_cat, keyword, change)``: what the review of each batch 'added' to the
+    proposal's candidates or 'removed' from them.
+
+    A batch in which either stage has no reply that parses gives one row
+    'not_compared' instead.
+    """
+    proposed, reviewed = F.col("stage") == "propose", F.col("stage") == "review"
+    batches = parsed.where(proposed | reviewed).groupBy("batch_id").agg((F.bool_or(proposed & F.col("ok")) & F.bool_or(reviewed & F.col("ok"))).alias("whole"))
+    stages = [candidate_occurrences(parsed, stage).withColumn("stage", F.lit(stage)) for stage in ("propose", "review")]
+    found = stages[0].unionByName(stages[1]).groupBy("batch_id", "main_cat", "keyword")
+    found = found.agg(F.min("stage").alias("first"), F.max("stage").alias("last")).where(F.col("first") == F.col("last"))
+    changes = found.join(batches.where("whole"), "batch_id", "left_semi").select(
+        "batch_id", "main_cat", "keyword", F.when(F.col("first") == "review", "added").otherwise("removed").alias("change")
+    )
+    none = F.lit(None).cast("string")
+    rest = batches.where(~F.col("whole")).select("batch_id", none.alias("main_cat"), none.alias("keyword"), F.lit("not_compared").alias("change"))
+    return changes.unionByName(rest)
+
+
 # Validation ----------------------------------------------------------------------
 
 
@@ -224,7 +248,8 @@ def backfill_uncovered(rules: DataFrame, merchants: DataFrame) -> DataFrame:
     # numbering); materialize it once.
     rules = materialize(rules.select("main_cat", "kw_rank", "keyword"), "rules")
     names = merchants.select(F.col("original_name").alias("name")).distinct()
-    cover = first_match(names, "name", rules, "keyword", ["kw_rank"], ["main_cat"])
+    # Names and keywords both grow with the merchants, so they meet by substring, never all with all.
+    cover = first_match(names, "name", rules, "keyword", ["kw_rank"], ["main_cat"], broadcast_max=0)
     uncovered = cover.where(F.col("main_cat").isNull()).select("name")
     valid = valid_keywords(uncovered, "name", merchants)
     already = rules.where(F.col("main_cat") == OTHER_LABEL).select(F.col("keyword").alias("name"))

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import classify as C
 from ledgerspark.operators import cleaning as P
 from ledgerspark.operators import loading as W
+from ledgerspark.operators import merchants as N
 from ledgerspark.operators import overrides as O
 from ledgerspark.operators import quality as Q
 from ledgerspark.operators import reports as R
+from ledgerspark.operators import rule_model as M
 from ledgerspark.operators import rules as K
 from ledgerspark.plans import ingest as T
 from ledgerspark.session import fresh_dir, materialize
@@ -312,6 +314,15 @@ def merchant_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return Q.merchant_name_variants(read_merchants(spark, root))
 
 
+def merge_merchant_variants(spark: SparkSession, root: str) -> DataFrame:
+    """One row per merchant after merging its spellings, from the written tables."""
+    merged, facts = N.merge_variants(read_merchants(spark, root), read_facts(spark, root))
+    merged = materialize(merged, "merged-merchants")
+    written = _write_star(spark, "merged", Star(read_categories(spark, root), merged, facts))
+    counted = N.facts_of(written.merchants, written.facts).join(merged.select("peer_id", "merged"), "peer_id")
+    return counted.select("peer_id", "original_name", "refined_name", "category_id", "merged", "facts")
+
+
 def distinct_merchant_names(spark: SparkSession, root: str) -> DataFrame:
     return Q.distinct_merchant_names(read_merchants(spark, root))
 
@@ -366,6 +377,28 @@ def dropped_keyword_audit(spark: SparkSession, root: str) -> DataFrame:
     return K.dropped_keyword_audit(K.parse_rule_replies(_rule_replies(spark, root)), read_merchants(spark, root))
 
 
+def rule_replies_propose_vs_review(spark: SparkSession, root: str) -> DataFrame:
+    return K.review_changes(materialize(K.parse_rule_replies(_rule_replies(spark, root)), "parsed-replies"))
+
+
+def rule_proposal_prompts(spark: SparkSession, root: str) -> DataFrame:
+    """The requests that ask the model for rules over all merchant names."""
+    return M.proposal_prompts(read_merchants(spark, root), column="original_name")
+
+
+def rule_review_prompts(spark: SparkSession, root: str) -> DataFrame:
+    """The requests that ask the model to correct its recorded proposals."""
+    return M.review_prompts(_rule_replies(spark, root))
+
+
+def rule_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What the rebuilt rules would change; where no review parses the old rules stay in force."""
+    old = _rules(spark, root)
+    merchants = read_merchants(spark, root)
+    new = materialize(K.build_rules(_rule_replies(spark, root), merchants, _pins(spark, root)), "new-rules")
+    return N.rule_change_impact(old, old if new.isEmpty() else new, merchants, read_facts(spark, root))
+
+
 def build_keyword_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the rules; write the rule file and the audit only when a review reply parses."""
     replies = _rule_replies(spark, root)
@@ -446,8 +479,6 @@ def ingest_latest_export(spark: SparkSession, root: str) -> DataFrame:
 def rebuild_rules_with_model(spark: SparkSession, root: str, model, guidance: str, batch_size: int = 200) -> DataFrame:
     """Ask ``model`` for proposals and reviews over the merchant names, then
     rebuild the rule set from the replies (pins from ``keyword_pins``)."""
-    from ledgerspark.operators.rule_model import ask_for_rules
-
     merchants = read_merchants(spark, root)
-    replies = ask_for_rules(merchants, model, guidance, batch_size)
+    replies = M.ask_for_rules(merchants, model, guidance, batch_size)
     return K.build_rules(replies, merchants, _pins(spark, root))
