@@ -395,7 +395,9 @@ def rule_change_impact(spark: SparkSession, root: str) -> DataFrame:
     """What the rebuilt rules would change; where no review parses the old rules stay in force."""
     old = _rules(spark, root)
     merchants = read_merchants(spark, root)
-    new = materialize(K.build_rules(_rule_replies(spark, root), merchants, _pins(spark, root)), "new-rules")
+    replies = _rule_replies(spark, root)
+    parsed = materialize(K.parse_rule_replies(replies), "parsed-replies")
+    new = materialize(K.build_rules(replies, merchants, _pins(spark, root), parsed=parsed), "new-rules")
     return N.rule_change_impact(old, old if new.isEmpty() else new, merchants, read_facts(spark, root))
 
 
