@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import classify as C
 from ledgerspark.operators import cleaning as P
+from ledgerspark.operators import learned as L
 from ledgerspark.operators import loading as W
 from ledgerspark.operators import merchants as N
 from ledgerspark.operators import overrides as O
 from ledgerspark.operators import quality as Q
+from ledgerspark.operators import refunds as G
+from ledgerspark.operators import repairs as X
 from ledgerspark.operators import reports as R
 from ledgerspark.operators import rule_model as M
 from ledgerspark.operators import rules as K
@@ -108,6 +111,12 @@ def keyword_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return C.keyword_conflicts(_rules(spark, root))
 
 
+def learn_merchant_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Every counterparty with its category by the rules and the one learned from other names."""
+    found = classify_merchants_by_rules(spark, root)
+    return L.learn_categories(found.select("counterparty", F.col("main_cat").alias("rule_cat")))
+
+
 # Reports --------------------------------------------------------------------
 
 
@@ -323,6 +332,29 @@ def merge_merchant_variants(spark: SparkSession, root: str) -> DataFrame:
     return counted.select("peer_id", "original_name", "refined_name", "category_id", "merged", "facts")
 
 
+def match_refunds(spark: SparkSession, root: str) -> DataFrame:
+    return G.match_refunds(read_facts(spark, root))
+
+
+def update_changed_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table with amounts and states of later exports, written and read back."""
+    records = P.clean_bill_records(_records(spark, root))
+    return materialize(X.update_changed_facts(read_facts(spark, root), records), "updated-facts")
+
+
+def repair_star_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The repaired fact table from the written store; beside it lie the removed
+    facts and every cleared id with its old value."""
+    star = _initial_star(spark, root)
+    repaired = X.repair_star(star.categories, star.merchants, star.facts)
+    out = fresh_dir(spark, "repaired")
+    repaired.removed.write.parquet(f"{out}/removed_facts")
+    repaired.cleared.write.parquet(f"{out}/cleared_ids")
+    store = StarStore(spark, f"{out}/star")
+    store.write(Star(star.categories, repaired.merchants, repaired.facts), changed_months=None, version=1)
+    return store.read().facts
+
+
 def distinct_merchant_names(spark: SparkSession, root: str) -> DataFrame:
     return Q.distinct_merchant_names(read_merchants(spark, root))
 
