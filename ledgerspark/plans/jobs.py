@@ -27,6 +27,7 @@ from ledgerspark.plans import ingest as T
 from ledgerspark.session import fresh_dir, materialize
 from ledgerspark.sources import bill_files as B
 from ledgerspark.sources import rule_file as RF
+from ledgerspark.sources import workbooks as V
 from ledgerspark.sources.star import Star, StarStore
 from ledgerspark.tables import read_categories, read_facts, read_merchants, read_table
 
@@ -475,6 +476,17 @@ def parse_bill_exports(spark: SparkSession, root: str) -> DataFrame:
     return B.split_records(_exports(spark, root))
 
 
+def convert_bill_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Write one CSV file per workbook, the preamble included, and the names of
+    unreadable workbooks beside them; return the records behind the preambles."""
+    unpacked = materialize(V.unpack_workbooks(read_table(spark, root, "bill_workbooks")), "workbook-parts")
+    out = fresh_dir(spark, "converted-bills")
+    unpacked.where("parts IS NULL").select("file_name").write.parquet(f"{out}/unreadable")
+    records = materialize(V.sheet_records(unpacked), "sheet-records")
+    B.write_lines(B.record_lines(records), f"{out}/csv")
+    return V.bill_rows(records)
+
+
 def latest_bill_export(spark: SparkSession, root: str) -> DataFrame:
     return B.latest_export(_exports(spark, root)).select("file_name", "exported_at")
 
