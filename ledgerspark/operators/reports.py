@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.sizing import broadcast_if_small
+from ledgerspark.session import materialize
 
 EXPENSE = 1
 INCOME = 0
@@ -184,13 +185,23 @@ def essential_spending(facts: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 
+def _hourly(facts: DataFrame) -> DataFrame:
+    """Facts summed by direction, category and hour, in the columns that the reports read."""
+    day, hour = F.to_date("trade_time").alias("day"), F.hour("trade_time").alias("hour")
+    sums = facts.groupBy("direction", "category_id", day, hour).agg(F.sum("amount").alias("amount"))
+    time = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour"))
+    return sums.select("direction", "category_id", time.alias("trade_time"), "amount")
+
+
 def report_dataset(facts: DataFrame, categories: DataFrame) -> DataFrame:
     """The spending report's content as one row of ordered arrays and formatted totals.
 
+    The facts are read once and summed by hour; every series comes from those sums.
     The four series are small aggregates (one row per category, day or hour);
     they are unioned into one frame and folded by a single global aggregation,
     so no join of one-row frames is needed.
     """
+    facts = materialize(_hourly(facts), "hourly-sums")
     exp = expense_by_category(facts, categories)
     inc = income_by_category(facts, categories)
     # Category series keep the breakdown order: total descending, then name.
@@ -236,15 +247,18 @@ def report_dataset(facts: DataFrame, categories: DataFrame) -> DataFrame:
     def fmt(c):
         return F.col(c).cast("string")
 
+    def totals(points):
+        return F.transform(points, lambda p: p["v"].cast("decimal(20,2)"))
+
     return folded.select(
         F.transform("_exp", lambda p: p["k2"]).alias("expense_categories"),
-        F.transform("_exp", lambda p: p["v"]).alias("expense_totals"),
+        totals("_exp").alias("expense_totals"),
         F.transform("_inc", lambda p: p["k2"]).alias("income_categories"),
-        F.transform("_inc", lambda p: p["v"]).alias("income_totals"),
+        totals("_inc").alias("income_totals"),
         F.transform("_day", lambda p: p["k"]).alias("days"),
-        F.transform("_day", lambda p: p["v"]).alias("day_totals"),
+        totals("_day").alias("day_totals"),
         F.transform("_hour", lambda p: p["k"]).alias("night_hours"),
-        F.transform("_hour", lambda p: p["v"]).alias("night_totals"),
+        totals("_hour").alias("night_totals"),
         F.date_format(F.col("_sum.start_date"), "yyyy-MM-dd").alias("start_date"),
         F.date_format(F.col("_sum.end_date"), "yyyy-MM-dd").alias("end_date"),
         fmt("_sum.total_income").alias("total_income"),
