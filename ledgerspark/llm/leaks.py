@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.textarrays import SHINGLE_WORDS, blocks, gram_hashes, mix, powers, range_hashes, word_hashes
+from ledgerspark.llm.textarrays import SHINGLE_WORDS, SMALL_BLOCK, blocks, gram_hashes, mix, powers, range_hashes, word_hashes
 from ledgerspark.tables import read_table
 
 # Benchmark text that goes to every task at once; a larger benchmark takes several passes.
 BENCHMARK_BYTES = 16 << 20
+# Rows that are filtered at a time.
+ROWS = 1000
 
 
 def tiled_words(text: np.ndarray, pattern: np.ndarray, least: int) -> int:
@@ -87,7 +89,7 @@ def _search(patterns: list[tuple[int, np.ndarray]], seed_words: int, threshold:
 
     def search(texts: pa.Array) -> tuple[list[int], list[int], list[float]]:
         rows, items, shares = [], [], []
-        for lo, _, data, offsets in blocks(texts):
+        for lo, _, data, offsets in blocks(texts, SMALL_BLOCK):
             words, owner = word_hashes(data, offsets)
             for size, (keys, numbers) in tables.items():
                 grams = gram_hashes(words, size)
@@ -165,20 +167,22 @@ def without_leaks(
     threshold: float = 0.8,
 ) -> DataFrame:
     """The rows of ``docs`` that ``benchmark_leaks`` finds nothing in, whatever their ids."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    text = [c.lower() for c in docs.columns].index(text_col.lower())
 
     def clean(search: Callable) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keep = np.ones(batch.num_rows, bool)
-                keep[search(batch.column(1))[0]] = False
-                yield batch.filter(pa.array(keep))
+                for k in range(0, batch.num_rows, ROWS):
+                    part = batch.slice(k, ROWS)
+                    keep = np.ones(part.num_rows, bool)
+                    keep[search(part.column(text))[0]] = False
+                    yield part.filter(pa.array(keep))
 
         return run
 
     for search in _searches(benchmark, item_col, item_text_col, seed_words, threshold):
-        rows = rows.mapInArrow(clean(search), rows.schema)
-    return rows.select("row.*")
+        docs = docs.mapInArrow(clean(search), docs.schema)
+    return docs
 
 
 def leaked_documents(spark, sf_dir: str) -> DataFrame:

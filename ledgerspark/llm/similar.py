@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import connected_components
 from ledgerspark.llm.packing import pack, packed_texts, unpack
-from ledgerspark.llm.textarrays import SHINGLE_BITS, blocks, mix, shingle_sets
+from ledgerspark.llm.textarrays import SHINGLE_BITS, SMALL_BLOCK, blocks, mix, shingle_sets
 from ledgerspark.session import materialize
 from ledgerspark.tables import read_table
 
@@ -56,7 +56,7 @@ def rarity_classes(docs: DataFrame, text_col: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << CELL_BITS, np.uint32)
         for batch in batches:
-            for _, _, data, offsets in blocks(batch.column(0)):
+            for _, _, data, offsets in blocks(batch.column(0), SMALL_BLOCK):
                 np.add.at(seen, _cells(shingle_sets(data, offsets)[0]), np.uint32(1))
         for k, piece in enumerate(seen.reshape(-1, PIECE)):
             if piece.any():
@@ -84,7 +84,7 @@ def shingle_profiles(docs: DataFrame, id_col: str, text_col: str, threshold: int
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = np.uint64(SHINGLE_BITS)
         for batch in batches:
-            for lo, hi, data, offsets in blocks(batch.column(1)):
+            for lo, hi, data, offsets in blocks(batch.column(1), SMALL_BLOCK):
                 ids, bounds = shingle_sets(data, offsets)
                 sizes = np.diff(bounds)
                 full = np.flatnonzero(sizes)

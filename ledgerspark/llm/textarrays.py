@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+# For steps that set nothing up for each block: their temporary arrays then fit into a processor's cache.
+SMALL_BLOCK = 1 << 18
 SHINGLE_WORDS = 5
 # Shingle ids keep this many bits, so that a rarity class fits above them.
 SHINGLE_BITS = 58

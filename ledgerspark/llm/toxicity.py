@@ -17,9 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from ledgerspark.llm.textarrays import blocks, lower_prefix_hashes, mix, range_hashes, word_ranges
+from ledgerspark.llm.textarrays import SMALL_BLOCK, blocks, lower_prefix_hashes, mix, range_hashes, word_ranges
 from ledgerspark.tables import read_table
 
 FEATURE_BITS = 18
@@ -131,7 +130,7 @@ def toxicity_model(
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in blocks(batch.column(2)):
+            for lo, hi, data, offsets in blocks(batch.column(2), SMALL_BLOCK):
                 found, row = features(data, offsets)
                 ends = np.searchsorted(row, np.arange(hi - lo + 1))
                 packed = [found[a:b].astype("<i4").tobytes() for a, b in zip(ends[:-1], ends[1:])]
@@ -149,8 +148,18 @@ def toxicity_model(
     return fit_chain(feature, np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), values)
 
 
-def with_toxicity(docs: DataFrame, models: list[LinearModel], columns: list[str], text_col: str = "text") -> DataFrame:
-    """Two columns for every row of ``docs``: ``row``, which holds ``columns``, and ``probabilities``, one per category of the chain.
+def _scored(texts: pa.Array, models: list[LinearModel]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Ranges of ``texts`` and their probabilities, a column for each category of the chain."""
+    for lo, hi, data, offsets in blocks(texts, SMALL_BLOCK):
+        feature, row = features(data, offsets)
+        dense = np.zeros((hi - lo, 0))
+        for model in models:
+            dense = np.column_stack((dense, model.predict(feature, row, dense)))
+        yield lo, hi, dense
+
+
+def toxicity_scores(docs: DataFrame, models: list[LinearModel], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id_col, probabilities)`` for every row of ``docs``; further columns are not read.
 
     A null, empty or blank text has no features, so it gets the models' base
     rates; repeated rows get equal scores.
@@ -158,23 +167,12 @@ def with_toxicity(docs: DataFrame, models: list[LinearModel], columns: list[str]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in blocks(batch.column(1)):
-                feature, row = features(data, offsets)
-                dense = np.zeros((hi - lo, 0))
-                for model in models:
-                    dense = np.column_stack((dense, model.predict(feature, row, dense)))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(hi - lo + 1, dtype=np.int32) * len(models)), pa.array(dense.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), lists], ["row", "probabilities"])
-
-    source = docs.select(F.struct(*columns).alias("row"), F.col(text_col).alias("text"))
-    probabilities = StructField("probabilities", ArrayType(DoubleType()))
-    return source.mapInArrow(score, StructType([source.schema["row"], probabilities]))
-
+            for lo, hi, found in _scored(batch.column(1), models):
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(hi - lo + 1, dtype=np.int32) * len(models)), pa.array(found.ravel()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), lists], ["id", "probabilities"])
 
-def toxicity_scores(docs: DataFrame, models: list[LinearModel], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, probabilities)`` for every row of ``docs``; further columns are not read."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return with_toxicity(source, models, ["id"]).select(F.col("row.id").alias(id_col), "probabilities")
+    return source.mapInArrow(score, "id long, probabilities array<double>").withColumnRenamed("id", id_col)
 
 
 def scored_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -186,8 +184,15 @@ def scored_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5)
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose own text is not toxic, whatever their ids."""
-    found = with_toxicity(docs, toxicity_model(docs, labels, CATEGORIES), docs.columns)
-    return found.where(F.element_at("probabilities", len(CATEGORIES)) < threshold).select("row.*")
+    models = toxicity_model(docs, labels, CATEGORIES)
+    text = [c.lower() for c in docs.columns].index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, found in _scored(batch.column(text), models):
+                yield batch.slice(lo, hi - lo).filter(pa.array(found[:, -1] < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def toxic_documents(spark, sf_dir: str) -> DataFrame:
