@@ -1,8 +1,7 @@
 """Masking, blank removal, typing and validation of raw bill records.
 
 Every operator here is a narrow projection or filter except the removal of
-records read twice, which is one aggregation on (source_file, record_no)
-with map-side combining, so heavy copying collapses before the shuffle.
+records read twice, which is one aggregation per block of a file's records.
 """
 
 from __future__ import annotations
@@ -16,7 +15,15 @@ from ledgerspark.functions import (
     order_hash,
     trade_time_from_text,
 )
-from ledgerspark.operators.ordering import BLOCK_SIZE, carry_forward
+from ledgerspark.operators.ordering import (
+    BLOCK_SIZE,
+    block_of,
+    carried_values,
+    carry_forward,
+    carry_into_blocks,
+    carry_within_blocks,
+)
+from ledgerspark.operators.sizing import broadcast_if_small
 from ledgerspark.schemas import BILL_FIELDS
 from ledgerspark.session import materialize
 
@@ -95,39 +102,39 @@ def checked_records(records: DataFrame, dedupe: bool = True, carry: bool = False
     short = F.lit(False)
     for f in BILL_FIELDS:
         short = short | F.col(f).isNull()
-    # Only what the checks and the facts need is deduplicated: long notes and products stay in the scan.
-    used = ["trade_time", "trade_type", "counterparty", "direction_text", "amount_text", "payment_method", "status", "order_id"]
-    narrow = records.select(*RECORD_KEY, *used, short.alias("_short"))
-    base = distinct_records(narrow) if dedupe else narrow
-    typed = base.select(
+    # Typed values are narrower than their texts, and long notes and products stay in the scan.
+    time, amount = trade_time_from_text("trade_time"), amount_from_text("amount_text")
+    typed = records.select(
         *RECORD_KEY,
         "trade_type",
         "counterparty",
         "payment_method",
         "status",
-        trade_time_from_text("trade_time").alias("_time"),
-        amount_from_text("amount_text").alias("_amount"),
+        time.alias("_time"),
+        amount.alias("_amount"),
         direction_from_text("direction_text").alias("_direction"),
-        "_short",
-        is_blank(F.col("trade_time")).alias("_blank"),
-        (F.col("order_id") == F.lit("")).alias("_no_order"),
-        order_hash("order_id").alias("_hash"),
+        F.when(is_blank(F.col("trade_time")), F.lit("blank"))
+        .when(short, F.lit("short"))
+        .when(time.isNull(), F.lit("bad_time"))
+        .when(amount.isNull(), F.lit("bad_amount"))
+        .alias("_early"),
+        F.when(F.col("order_id") == "", F.lit("empty_order_id")).alias("_late"),
         F.when(F.col("order_id").isNotNull(), order_hash("order_id", null_as_empty=False)).alias("_masked"),
     )
+    if dedupe:
+        # Dealt by file and block first: a task keeps the records of its blocks, not those of its whole
+        # input, neighbours compress well, and carried directions need no other order.
+        dealt = typed.withColumn("_block", block_of("record_no")).repartition("source_file", "_block")
+        typed = distinct_records(dealt).drop("_block")
     if carry:
-        # Blank records take no part; each file's order needs several passes, so the masked rows are staged.
-        known = materialize(typed.withColumn("_known", F.when(~F.col("_blank"), F.col("_direction"))), "typed")
-        typed = carry_forward(known, "source_file", "record_no", "_known", "_carried").withColumn("_direction", F.col("_carried").cast("tinyint"))
-    reason = (
-        F.when(F.col("_blank"), F.lit("blank"))
-        .when(F.col("_short"), F.lit("short"))
-        .when(F.col("_time").isNull(), F.lit("bad_time"))
-        .when(F.col("_amount").isNull(), F.lit("bad_amount"))
-        .when(F.col("_direction").isNull(), F.lit("bad_direction"))
-        .when(F.col("_no_order"), F.lit("empty_order_id"))
-    )
+        # Blank records take no part; what is carried from block to block is read from the staged rows.
+        known = typed.withColumn("_known", F.when(F.coalesce("_early", F.lit("")) != "blank", F.col("_direction")))
+        local = materialize(carry_within_blocks(known, "source_file", "record_no", "_known"), "typed")
+        carried = broadcast_if_small(materialize(carried_values(local, "source_file", "record_no"), "carried"))
+        typed = carry_into_blocks(local, carried, "source_file", "_carried").withColumn("_direction", F.col("_carried").cast("tinyint"))
+    reason = F.coalesce("_early", F.when(F.col("_direction").isNull(), F.lit("bad_direction")), "_late")
     values = ["trade_type", "counterparty", "payment_method", "status", "_time", "_amount", "_direction"]
-    return typed.select(*RECORD_KEY, *values, reason.alias("reason"), "_hash", "_masked")
+    return typed.select(*RECORD_KEY, *values, reason.alias("reason"), "_masked")
 
 
 def clean_from_checked(checked: DataFrame) -> DataFrame:
@@ -140,7 +147,7 @@ def clean_from_checked(checked: DataFrame) -> DataFrame:
         F.col("_direction").alias("direction"),
         "payment_method",
         "status",
-        F.col("_hash").alias("trans_hash"),
+        F.col("_masked").alias("trans_hash"),
     )
 
 

@@ -7,7 +7,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.keys import number_rows
+from ledgerspark.operators.cleaning import checked_records
+from ledgerspark.operators.keys import number_positions, number_rows
 from ledgerspark.operators.matching import first_match
 from ledgerspark.operators.ordering import carry_forward
 from ledgerspark.plans import jobs
@@ -53,3 +54,14 @@ def test_substring_matching_equals_broadcast_matching(spark):
     c = first_match(names, "counterparty", rules_no_empty, "keyword", order, payload)
     d = first_match(names, "counterparty", rules_no_empty, "keyword", order, payload, broadcast_max=0)
     assert sorted(map(tuple, c.collect())) == sorted(map(tuple, d.collect()))
+
+
+def test_records_are_dealt_by_block_before_copies_are_removed(spark):
+    plan = checked_records(jobs._records(spark, data_dir("sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("RepartitionByExpression [source_file")
+
+
+def test_positions_are_numbered_across_blocks(spark):
+    rows = [("b", 5), ("a", 250_000), ("a", 19), ("a", 100_000), ("b", 99_999), ("a", 99_999)]
+    df = spark.createDataFrame(rows, "source_file string, record_no long")
+    assert {tuple(r)[:2]: r.id for r in number_positions(df, "id", 7).collect()} == {key: 8 + i for i, key in enumerate(sorted(rows))}
