@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.cleaning import checked_records
 from ledgerspark.operators.keys import number_positions, number_rows
 from ledgerspark.operators.matching import first_match
-from ledgerspark.operators.ordering import carry_forward
+from ledgerspark.operators.ordering import carry_forward, carry_within_blocks
 from ledgerspark.plans import jobs
 from tests.conftest import data_dir
 
@@ -65,3 +65,9 @@ def test_positions_are_numbered_across_blocks(spark):
     rows = [("b", 5), ("a", 250_000), ("a", 19), ("a", 100_000), ("b", 99_999), ("a", 99_999)]
     df = spark.createDataFrame(rows, "source_file string, record_no long")
     assert {tuple(r)[:2]: r.id for r in number_positions(df, "id", 7).collect()} == {key: 8 + i for i, key in enumerate(sorted(rows))}
+
+
+def test_carried_directions_need_one_exchange_of_the_records(spark):
+    dealt = jobs._records(spark, data_dir("sf0.001")).selectExpr("source_file", "record_no", "floor(record_no / 100000) AS _block", "1 AS v")
+    plan = carry_within_blocks(dealt.repartition("source_file", "_block"), "source_file", "record_no", "v")
+    assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
