@@ -17,10 +17,10 @@ from ledgerspark.operators import rule_model as M
 from ledgerspark.operators import rules as K
 from ledgerspark.operators.cleaning import checked_records
 from ledgerspark.schemas import BILL_FIELDS, CATEGORY_SCHEMA, FACT_SCHEMA, LABELS, MERCHANT_SCHEMA
-from ledgerspark.session import fresh_dir
+from ledgerspark.session import fresh_dir, shared_dir
 from ledgerspark.sources import bill_files as B
 from ledgerspark.plans.ingest import ingest
-from ledgerspark.sources.star import Star, StarStore
+from ledgerspark.sources.star import Star, StarStore, filesystem
 
 RULES = "cat_rank int, main_cat string, sub_cat string, is_essential tinyint, kw_rank int, keyword string"
 
@@ -139,6 +139,25 @@ def test_a_store_load_reads_and_writes_only_the_months_it_touches(spark):
     assert "strategy=broadcast" in plan
 
 
+def test_a_load_of_one_file_stages_nothing_in_the_shared_folder(spark):
+    schema = "source_file string, record_no long, " + ", ".join(f"{f} string" for f in BILL_FIELDS)
+    rules = spark.createDataFrame([(1, "餐饮", "综合", 1, 1, "Shop")], RULES)
+    tables = [spark.createDataFrame([], s) for s in (CATEGORY_SCHEMA, MERCHANT_SCHEMA)]
+    star = Star(*tables, spark.createDataFrame([fact(1, None, month=3)], FACT_SCHEMA))
+    batch = spark.createDataFrame([bill(19, "1"), bill(20, "2"), bill(21, "1"), bill(22, "3", direction="?")], schema)
+    staged = lambda: {st.getPath().getName() for st in filesystem(spark, shared_dir(spark))[0].listStatus(filesystem(spark, shared_dir(spark))[1])}
+    tables = []
+    for one_file in (False, True):
+        store = StarStore(spark, fresh_dir(spark, "one-file"))
+        store.write(star, version=0)
+        before = staged()
+        _, load = ingest(batch, store, rules, one_file=one_file)
+        assert (staged() == before) is one_file
+        assert [tuple(r) for r in load.stats.collect()] == [("b.csv", 4, 0, 1, 3, 2, 1)]
+        tables.append([sorted(map(str, df.collect())) for df in (store.read().facts, store.read().merchants)])
+    assert tables[0] == tables[1] and len(tables[0][0]) == 3
+
+
 def test_directions_are_carried_only_between_filled_records(spark):
     schema = "source_file string, record_no long, " + ", ".join(f"{f} string" for f in BILL_FIELDS)
     rows = [bill(19, "1", direction="/"), bill(20, "2", direction="收入"), bill(21, "", time="", direction="支出"), bill(22, "3", direction="?")]
