@@ -12,6 +12,7 @@ from ledgerspark.operators.keys import number_positions, number_rows
 from ledgerspark.operators.matching import first_match
 from ledgerspark.operators.ordering import carry_forward, carry_within_blocks
 from ledgerspark.plans import jobs
+from ledgerspark.plans.ingest import load_batch
 from tests.conftest import data_dir
 
 
@@ -61,6 +62,17 @@ def test_records_are_dealt_by_block_before_copies_are_removed(spark):
     assert plan.index("Aggregate") < plan.index("RepartitionByExpression [source_file")
 
 
+def test_a_load_stages_records_where_they_are_read(spark):
+    root = data_dir("sf0.001")
+    records = jobs._records(spark, root)
+    star = jobs._initial_star(spark, root)
+    twice = records.unionByName(records).repartition(3)
+    batch = load_batch(twice, star, jobs._rules(spark, root), jobs._replies(spark, root))
+    assert len(batch.checked.inputFiles()) == 3
+    # Those read twice count once.
+    assert batch.stats.agg({"records": "sum"}).first()[0] == records.select("source_file", "record_no").distinct().count()
+
+
 def test_positions_are_numbered_across_blocks(spark):
     rows = [("b", 5), ("a", 250_000), ("a", 19), ("a", 100_000), ("b", 99_999), ("a", 99_999)]
     df = spark.createDataFrame(rows, "source_file string, record_no long")
