@@ -83,3 +83,10 @@ def test_carried_directions_need_one_exchange_of_the_records(spark):
     dealt = jobs._records(spark, data_dir("sf0.001")).selectExpr("source_file", "record_no", "floor(record_no / 100000) AS _block", "1 AS v")
     plan = carry_within_blocks(dealt.repartition("source_file", "_block"), "source_file", "record_no", "v")
     assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_few_positions_are_numbered_like_many(spark):
+    rows = [("b", 250_000), ("a", 7), ("b", 3), ("a", 100_001), ("c", 1)]
+    df = spark.createDataFrame(rows, "source_file string, record_no long")
+    many, few = ({tuple(r) for r in number_positions(df, "id", 7, few=flag).collect()} for flag in (False, True))
+    assert few == many
