@@ -7,6 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerspark.operators import loading as W
 from ledgerspark.operators.cleaning import checked_records
 from ledgerspark.operators.keys import number_positions, number_rows
 from ledgerspark.operators.matching import first_match
@@ -90,3 +91,34 @@ def test_few_positions_are_numbered_like_many(spark):
     df = spark.createDataFrame(rows, "source_file string, record_no long")
     many, few = ({tuple(r) for r in number_positions(df, "id", 7, few=flag).collect()} for flag in (False, True))
     assert few == many
+
+
+def test_gathered_transactions_equal_those_of_whole_records(spark):
+    rnd = random.Random(11)
+    rows = []
+    for file in ["b", "a"]:
+        for record in rnd.sample(range(1, 250_000), 60):
+            ids = (f"{rnd.randrange(40):032x}", rnd.choice([None, 1, 2]), rnd.choice([None, 3, 4]))
+            rows.append((file, record, None, f"t{record}", None, record % 2, "card", "done", *ids, f"p{record}\n", rnd.choice([None, "/", ""])))
+    columns = "source_file string, record_no long, trade_time timestamp_ntz, trade_type string, amount decimal(10,2), direction tinyint"
+    columns += ", payment_method string, status string, trans_hash string, peer_id long, category_id long, product string, note string"
+    # Some records were read twice.
+    records = spark.createDataFrame(rows + rows[:30], columns)
+    keyed = records.drop("product", "note")
+    stored = spark.createDataFrame([(f"{3:032x}",), (f"{3:032x}",), (f"{10:032X}",), ("x",), (None,)], "trans_hash string")
+
+    def facts(fresh):
+        return sorted(map(repr, fresh.select(*W.FACT_COLUMNS, "last_category").collect()))
+
+    whole, gathered = W.batch_transactions(stored, keyed), W.gather_transactions(stored, keyed, keyed)
+    assert sorted(map(repr, whole.collect())) == sorted(map(repr, gathered.select(*whole.columns).collect()))
+    fresh = W.number_new_facts(whole, 7)
+    assert facts(fresh) == facts(W.number_new_facts(gathered, 7))
+    detailed = W.gather_transactions(stored, keyed, keyed, records)
+    assert facts(W.with_details(fresh, records)) == facts(W.number_new_facts(detailed, 7))
+
+
+def test_a_load_numbers_new_facts_without_moving_them(spark):
+    root = data_dir("sf0.001")
+    batch = load_batch(jobs._records(spark, root), jobs._initial_star(spark, root), jobs._rules(spark, root), jobs._replies(spark, root))
+    assert "row_number" not in batch.fresh._jdf.queryExecution().optimizedPlan().toString()
